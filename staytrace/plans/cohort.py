@@ -420,3 +420,44 @@ PROPHYLAXIS_COHORT_SQL = cohort_sql(AS_WRITTEN)
 PROPHYLAXIS_COHORT_AS_COMMENTED_SQL = cohort_sql(AS_COMMENTED)
 PROPHYLAXIS_COHORT_INR_RULE_SQL = cohort_sql(AS_WRITTEN, use_inr=True)
 PROPHYLAXIS_COHORT_INR_RULE_AS_COMMENTED_SQL = cohort_sql(AS_COMMENTED, use_inr=True)
+
+COHORT_ATTRITION_SQL = f"""
+WITH inc AS ({PROPHYLAXIS_INCLUSION_SQL}),
+w_w AS ({WARFARIN_EXCLUSION_AS_WRITTEN_SQL}), w_c AS ({WARFARIN_EXCLUSION_AS_COMMENTED_SQL}),
+h_w AS ({PRIOR_HEPARIN_EXCLUSION_AS_WRITTEN_SQL}), h_c AS ({PRIOR_HEPARIN_EXCLUSION_AS_COMMENTED_SQL}),
+i_w AS ({LOW_INR_EXCLUSION_SQL}), i_c AS ({HIGH_INR_EXCLUSION_SQL}),
+c_w AS (SELECT stay_id FROM inc WHERE stay_id NOT IN (SELECT stay_id FROM w_w) AND stay_id NOT IN (SELECT stay_id FROM h_w)),
+c_c AS (SELECT stay_id FROM inc WHERE stay_id NOT IN (SELECT stay_id FROM w_c) AND stay_id NOT IN (SELECT stay_id FROM h_c))
+SELECT r.rules, 'stays' AS step, (SELECT count(DISTINCT stay_id) FROM icustays) AS stays
+FROM (VALUES ('as_written'), ('as_commented')) r(rules)
+UNION ALL SELECT r.rules, 'included', (SELECT count(*) FROM inc) FROM (VALUES ('as_written'), ('as_commented')) r(rules)
+UNION ALL SELECT 'as_written', 'warfarin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM w_w)
+UNION ALL SELECT 'as_written', 'heparin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM h_w)
+UNION ALL SELECT 'as_written', 'cohort', count(*) FROM c_w
+UNION ALL SELECT 'as_written', 'inr_excluded', count(*) FROM c_w WHERE stay_id IN (SELECT stay_id FROM i_w)
+UNION ALL SELECT 'as_commented', 'warfarin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM w_c)
+UNION ALL SELECT 'as_commented', 'heparin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM h_c)
+UNION ALL SELECT 'as_commented', 'cohort', count(*) FROM c_c
+UNION ALL SELECT 'as_commented', 'inr_excluded', count(*) FROM c_c WHERE stay_id IN (SELECT stay_id FROM i_c)
+"""
+
+FIRST_PROPHYLAXIS_DOSE_SQL = f"""
+WITH cohort AS ({PROPHYLAXIS_COHORT_SQL}),
+q AS (SELECT icustays.stay_id, icustays.intime, emar.scheduletime, upper(emar.medication) LIKE '%ENOXAPARIN%' AS enox
+      FROM icustays JOIN emar ON icustays.hadm_id = emar.hadm_id
+      JOIN pharmacy ON pharmacy.pharmacy_id = emar.pharmacy_id
+      WHERE {_INCLUSION_WHERE}),
+f AS (SELECT stay_id, min(scheduletime) AS first_dose_time, count(*) AS doses_24h FROM q GROUP BY stay_id)
+SELECT f.stay_id, f.first_dose_time, date_diff('minute', c.intime, f.first_dose_time) AS minutes_to_dose,
+       CASE WHEN EXISTS (SELECT 1 FROM q WHERE q.stay_id = f.stay_id AND q.scheduletime = f.first_dose_time AND q.enox)
+            THEN 'enoxaparin' ELSE 'heparin' END AS drug,
+       f.doses_24h
+FROM f JOIN cohort c ON c.stay_id = f.stay_id
+"""
+
+HEPARIN_ROUTE_PROFILE_SQL = """
+SELECT p.route, p.pharmacy_id IS NULL AS is_missing_order, count(*) AS records, count(DISTINCT e.hadm_id) AS admissions
+FROM emar e LEFT JOIN pharmacy p ON p.pharmacy_id = e.pharmacy_id
+WHERE e.event_txt = 'Administered' AND upper(e.medication) LIKE '%HEPARIN%'
+GROUP BY ALL
+"""

@@ -146,3 +146,28 @@ SELECT table_1.*, {cols}, date_diff('minute', table_2.charttime, table_1.chartti
 FROM timeline table_1 JOIN timeline table_2
   ON table_1.stay_id = table_2.stay_id AND table_1.rownum = table_2.rownum + 1
 """
+
+
+def _cohort_sql(rules: str = AS_WRITTEN) -> str:
+    from staytrace.plans.cohort import cohort_sql
+
+    return cohort_sql(rules)
+
+
+COHORT_FIRST_72H_SQL = timeline_sql(_cohort_sql(AS_WRITTEN))
+COHORT_FIRST_72H_AS_COMMENTED_SQL = timeline_sql(_cohort_sql("as_commented"))
+TIMELINE_WINDOW_24H_SQL = timeline_sql(_cohort_sql(AS_WRITTEN), hours=24)
+EVENT_GAPS_72H_SQL = gaps_sql(COHORT_FIRST_72H_SQL)
+SAME_TYPE_GAPS_SQL = f"""
+WITH timeline AS ({COHORT_FIRST_72H_SQL}),
+n AS (SELECT stay_id, event, charttime,
+             row_number() OVER (PARTITION BY stay_id, event ORDER BY charttime) AS k FROM timeline)
+SELECT a.stay_id, a.event, a.charttime, b.charttime AS prev_charttime,
+       date_diff('minute', b.charttime, a.charttime) AS gap_minutes
+FROM n a JOIN n b ON a.stay_id = b.stay_id AND a.event = b.event AND a.k = b.k + 1
+"""
+
+# One query per event kind: that kind's events over the written cohort.
+EVENT_SQL = {event: events_sql(_cohort_sql(AS_WRITTEN), 72, [event]) for event in (
+    "ph", "baseexcess", "lactate", "inr", "pt", "ptt", "albumin", "creatinine", "sofa", "alt", "ast",
+    "heart_rate", "mbp", "norepinephrine_equivalent_dose")}
