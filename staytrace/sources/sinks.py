@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] | None = None) -> None:
     """Save ``df`` as a Parquet table at ``path``, replacing contents and schema.
 
-    With ``sort_by`` the files are written in that global order (a range
-    shuffle on the sort keys, so a hot key is spread over many files).
+    With ``sort_by`` each file is sorted on those keys (no extra shuffle), so
+    row-group statistics let readers skip data; readers that need a global
+    order sort on read.
     """
-    out = df.orderBy(*sort_by) if sort_by else df
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("overwrite").parquet(path)
 
 
