@@ -10,6 +10,7 @@ both avoids rebuilding it per join and cuts its lineage.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -22,9 +23,10 @@ from staytrace.plans import reports as R
 from staytrace.plans import timeline as TL
 from staytrace.plans.events import EVENTS, REPORT_EVENTS, source_for
 from staytrace.plans.events import extract as extract_events
+from staytrace.sources.merge import read_merged
 from staytrace.sources.sinks import read_table, replace_table, write_csv_report, write_csv_table
 from staytrace.sources.tables import TIMELINE_SCHEMA, Tables
-from staytrace.sources.workspace import checkpoint_root, output_path
+from staytrace.sources.workspace import checkpoint_root, output_path, stream_checkpoint
 
 TIMELINE_TABLE = "cohort_first_72h"
 TIMELINE_SORT = ("stay_id", "intime", "charttime", "rownum")
@@ -369,3 +371,62 @@ def implausible_vitals(spark: SparkSession, source: str) -> DataFrame:
     Q.implausible_vitals(_tables(spark, source)["vitalsign"]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+# Streams and incremental upkeep --------------------------------------------------------------------
+
+
+def emar_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Stream medication records into a table keyed by ``emar_id`` (latest store time wins)."""
+    from staytrace.streaming.ingest import ingest_emar
+
+    return ingest_emar(spark, source, output_path(spark, source, "emar_by_id"),
+                       stream_checkpoint(spark, source, "emar_stream_ingest"))
+
+
+def vitals_hourly_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly vital-sign summaries per stay, kept current from a vital-sign stream."""
+    from staytrace.streaming.vitals import stream_hourly_vitals
+
+    return stream_hourly_vitals(spark, source, output_path(spark, source, "vitals_hourly"),
+                                stream_checkpoint(spark, source, "vitals_hourly_stream"))
+
+
+def event_frequency_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Running per-kind counts over the saved timeline read as a stream.
+
+    The stream's checkpoint belongs to one saved version of the timeline (its
+    files), so rebuilding the timeline starts a fresh count instead of adding
+    the new files to the old totals.
+    """
+    from staytrace.streaming.frequency import stream_event_frequency
+
+    path = save_timeline(spark, source)
+    files = sorted(spark.read.parquet(path).inputFiles())
+    version = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:12]
+    return stream_event_frequency(spark, path, output_path(spark, source, "event_frequency_stream"),
+                                  stream_checkpoint(spark, source, f"event_frequency_stream-{version}"))
+
+
+def timeline_stream_72h(spark: SparkSession, source: str) -> DataFrame:
+    """The 72-hour timeline kept current while all ten inputs arrive as streams."""
+    from staytrace.streaming.timeline import stream_timeline
+
+    result = stream_timeline(spark, source, output_path(spark, source, "cohort_first_72h_stream"),
+                             output_path(spark, source, "stream_landing"),
+                             stream_checkpoint(spark, source, "timeline_stream_72h"))
+    return result.orderBy(*TIMELINE_SORT)
+
+
+def timeline_upsert_by_stay(spark: SparkSession, source: str, changed: dict[str, DataFrame],
+                            target: str) -> DataFrame:
+    """Refresh the saved timeline at ``target`` for the stays ``changed`` rows reach.
+
+    ``changed`` maps table names to their new or corrected rows, which are
+    already part of the tables in ``source``.  Afterwards the table equals
+    the timeline recomputed over the full tables.
+    """
+    from staytrace.plans.maintenance import refresh_timeline
+
+    refresh_timeline(_tables(spark, source), changed, target)
+    return read_merged(spark, target, TIMELINE_SCHEMA).orderBy(*TIMELINE_SORT)

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: ingestion, hourly summaries, running counts and
+the continuously maintained timeline."""
