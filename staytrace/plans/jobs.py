@@ -11,8 +11,6 @@ both avoids rebuilding it per join and cuts its lineage.
 from __future__ import annotations
 
 import hashlib
-import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,27 +22,14 @@ from staytrace.plans import timeline as TL
 from staytrace.plans.events import EVENTS, REPORT_EVENTS, source_for
 from staytrace.plans.events import extract as extract_events
 from staytrace.sources.merge import read_merged
-from staytrace.sources.sinks import read_table, replace_table, write_csv_report, write_csv_table
+from staytrace.sources.sinks import materialize, read_table, replace_table, write_csv_report, write_csv_table
 from staytrace.sources.tables import TIMELINE_SCHEMA, Tables
-from staytrace.sources.workspace import checkpoint_root, output_path, stream_checkpoint
+from staytrace.sources.workspace import output_path, stream_checkpoint
 
 TIMELINE_TABLE = "cohort_first_72h"
 TIMELINE_SORT = ("stay_id", "intime", "charttime", "rownum")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the session's shared checkpoint folder and read it back.
-
-    One job computes and writes the rows (an RDD checkpoint would compute them
-    twice); the read-back plan has no lineage and carries the written size, so
-    later joins can broadcast it only when it is actually small.
-    """
-    spark = df.sparkSession
-    path = posixpath.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _tables(spark: SparkSession, source: str) -> Tables:
     return Tables(spark, source)
 
@@ -430,3 +415,11 @@ def timeline_upsert_by_stay(spark: SparkSession, source: str, changed: dict[str,
 
     refresh_timeline(_tables(spark, source), changed, target)
     return read_merged(spark, target, TIMELINE_SCHEMA).orderBy(*TIMELINE_SORT)
+
+
+def cohort_outcome_model(spark: SparkSession, source: str) -> DataFrame:
+    """Class-weighted model of prolonged ICU stay from each cohort stay's first 72 hours."""
+    from staytrace.plans.model import outcome_predictions
+
+    t = _tables(spark, source)
+    return outcome_predictions(_timeline(t), t["icustays"])
