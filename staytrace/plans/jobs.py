@@ -19,7 +19,7 @@ from staytrace.plans import cohort as C
 from staytrace.plans import quality as Q
 from staytrace.plans import reports as R
 from staytrace.plans import timeline as TL
-from staytrace.plans.events import EVENTS, REPORT_EVENTS, source_for
+from staytrace.plans.events import EVENTS, REPORT_EVENTS, build_events, source_for
 from staytrace.plans.events import extract as extract_events
 from staytrace.sources.merge import read_merged
 from staytrace.sources.sinks import materialize, read_table, replace_table, write_csv_report, write_csv_table
@@ -39,7 +39,14 @@ def _cohort(t: Tables, rules: str = C.AS_WRITTEN, use_inr: bool = False) -> Data
 
 
 def _timeline(t: Tables, rules: str = C.AS_WRITTEN, hours: int = 72, cohort: DataFrame | None = None) -> DataFrame:
-    return TL.build_timeline(t, rules, hours, cohort=cohort if cohort is not None else _cohort(t, rules))
+    """The numbered timeline, with the cohort and the stacked events each written once.
+
+    Numbering reads the stacked events twice (bucket numbers and bucket
+    totals); writing them once keeps the joins and scans from running twice.
+    """
+    cohort = cohort if cohort is not None else _cohort(t, rules)
+    events = materialize(build_events(t, cohort, hours))
+    return TL.number_events(events)
 
 
 def save_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN,
