@@ -3,9 +3,11 @@
 A job reads the tables it needs with their declared schemas, runs the plans
 of this package, saves what it is meant to save under the session's output
 root (see :mod:`staytrace.sources.workspace`), and returns a DataFrame of its
-result.  Jobs that build the timeline materialize the cohort once with a
-reliable checkpoint: every measurement source joins it, and the checkpoint
-both avoids rebuilding it per join and cuts its lineage.
+result.  Jobs that build the timeline write the cohort and the stacked events
+once to the shared checkpoint folder: every measurement source joins the
+cohort, numbering reads the events twice, and the written copies both avoid
+recomputation and cut the lineage.  Reports over the 72-hour timeline read the
+saved table, which is rebuilt only when the input tables changed.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from staytrace.plans import cohort as C
 from staytrace.plans import quality as Q
 from staytrace.plans import reports as R
 from staytrace.plans import timeline as TL
-from staytrace.plans.events import EVENTS, REPORT_EVENTS, build_events, source_for
+from staytrace.plans.events import EVENTS, REPORT_EVENTS, source_for
 from staytrace.plans.events import extract as extract_events
 from staytrace.sources.merge import read_merged
 from staytrace.sources.sinks import materialize, read_table, replace_table, write_csv_report, write_csv_table
-from staytrace.sources.tables import TIMELINE_SCHEMA, Tables
+from staytrace.sources.tables import SCHEMAS, TIMELINE_SCHEMA, Tables, table_path
+from staytrace.sources.versions import inputs_version, read_stamp, write_stamp
 from staytrace.sources.workspace import output_path, stream_checkpoint
 
 TIMELINE_TABLE = "cohort_first_72h"
@@ -39,14 +42,18 @@ def _cohort(t: Tables, rules: str = C.AS_WRITTEN, use_inr: bool = False) -> Data
 
 
 def _timeline(t: Tables, rules: str = C.AS_WRITTEN, hours: int = 72, cohort: DataFrame | None = None) -> DataFrame:
-    """The numbered timeline, with the cohort and the stacked events each written once.
+    """The numbered timeline, with the cohort and the stacked events each written once."""
+    return TL.build_timeline_staged(t, rules, hours, cohort=cohort)
+
+
+# Bumped whenever the timeline's definition changes, so tables saved by an
+# older definition are rebuilt rather than reused.
+TIMELINE_FORMAT = "timeline-v1"
 
-    Numbering reads the stacked events twice (bucket numbers and bucket
-    totals); writing them once keeps the joins and scans from running twice.
-    """
-    cohort = cohort if cohort is not None else _cohort(t, rules)
-    events = materialize(build_events(t, cohort, hours))
-    return TL.number_events(events)
+
+def _timeline_version(spark: SparkSession, source: str, rules: str, hours: int = 72) -> str:
+    paths = [table_path(source, name) for name in SCHEMAS]
+    return inputs_version(spark, paths, salt=f"{TIMELINE_FORMAT}|{rules}|{hours}")
 
 
 def save_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN,
@@ -54,15 +61,34 @@ def save_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN,
     """Build the 72-hour timeline and save it, replacing contents and schema.
 
     Checks first that ``stay_id`` is unique and non-NULL in ``icustays``.
-    Returns the table's location.
+    Records the version of the inputs it was built from (see
+    :func:`current_timeline`).  Returns the table's location.
     """
     t = _tables(spark, source)
     Q.require_unique_stays(t["icustays"])
     path = output_path(spark, source, name)
+    version = _timeline_version(spark, source, rules)
+    write_stamp(spark, path, None)
     replace_table(_timeline(t, rules), path, sort_by=TL.TIMELINE_ORDER)
+    write_stamp(spark, path, version)
     return path
 
 
+def current_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN,
+                     name: str = TIMELINE_TABLE) -> DataFrame:
+    """The saved 72-hour timeline of ``source``, rebuilt first only when missing
+    or built from other versions of the input tables.
+
+    Reports derive from the saved timeline, as the original analysis did, so
+    the cohort, the interval joins and the numbering run once per change of
+    the inputs rather than once per report.
+    """
+    path = output_path(spark, source, name)
+    if read_stamp(spark, path) != _timeline_version(spark, source, rules):
+        save_timeline(spark, source, rules, name)
+    return read_saved_timeline(spark, path)
+
+
 def read_saved_timeline(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, TIMELINE_SCHEMA)
 
@@ -181,13 +207,12 @@ norepinephrine_dose_events_72h = _event_job("norepinephrine_equivalent_dose")
 
 def event_gaps_72h(spark: SparkSession, source: str) -> DataFrame:
     """Each event of the saved timeline with the stay's previous event and the gap."""
-    timeline = read_saved_timeline(spark, save_timeline(spark, source))
-    return TL.event_gaps(timeline).orderBy("stay_id", "rownum")
+    return TL.event_gaps(current_timeline(spark, source)).orderBy("stay_id", "rownum")
 
 
 def same_type_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Minutes between consecutive events of the same kind within each stay."""
-    return TL.same_type_gaps(_timeline(_tables(spark, source)))
+    return TL.same_type_gaps(current_timeline(spark, source))
 
 
 # Reports -----------------------------------------------------------------------------------------
@@ -195,7 +220,8 @@ def same_type_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 def event_frequency_report(spark: SparkSession, source: str) -> DataFrame:
     """Count and share of each laboratory and score event kind, written as CSV."""
-    report = R.event_frequency(_timeline(_tables(spark, source)), REPORT_EVENTS)
+    # Written once, so the CSV and the returned rows come from one computation.
+    report = materialize(R.event_frequency(current_timeline(spark, source), REPORT_EVENTS))
     write_csv_report(report, output_path(spark, source, "event_frequency_report.csv"),
                      order=[F.col("number_of_cases").desc(), F.col("event").asc()])
     return report
@@ -203,62 +229,62 @@ def event_frequency_report(spark: SparkSession, source: str) -> DataFrame:
 
 def event_frequency_all_types(spark: SparkSession, source: str) -> DataFrame:
     """Frequency report over all fourteen event kinds."""
-    return R.event_frequency(_timeline(_tables(spark, source)), None)
+    return R.event_frequency(current_timeline(spark, source), None)
 
 
 def event_subset_frequency(spark: SparkSession, source: str, events=("mbp", "ph")) -> DataFrame:
     """Frequency report over a chosen list of event kinds (mean pressure and pH)."""
-    return R.event_frequency(_timeline(_tables(spark, source)), list(events))
+    return R.event_frequency(current_timeline(spark, source), list(events))
 
 
 def daily_event_counts(spark: SparkSession, source: str) -> DataFrame:
     """Events per cohort stay, day since entry and kind."""
-    return R.daily_event_counts(_timeline(_tables(spark, source)))
+    return R.daily_event_counts(current_timeline(spark, source))
 
 
 def hourly_event_counts(spark: SparkSession, source: str) -> DataFrame:
     """Events and stays per kind and hour since entry."""
-    return R.hourly_event_counts(_timeline(_tables(spark, source)))
+    return R.hourly_event_counts(current_timeline(spark, source))
 
 
 def stay_event_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per stay: how many events of how many kinds, and when they start and end."""
-    return R.stay_event_summary(_timeline(_tables(spark, source)))
+    return R.stay_event_summary(current_timeline(spark, source))
 
 
 def event_value_stats(spark: SparkSession, source: str) -> DataFrame:
     """Distribution summary of values per event kind."""
-    return R.event_value_stats(_timeline(_tables(spark, source)))
+    return R.event_value_stats(current_timeline(spark, source))
 
 
 def worst_sofa_72h(spark: SparkSession, source: str) -> DataFrame:
     """Highest organ-failure score per stay and when it was first reached."""
-    return R.worst_sofa(_timeline(_tables(spark, source)))
+    return R.worst_sofa(current_timeline(spark, source))
 
 
 def baseline_values(spark: SparkSession, source: str) -> DataFrame:
     """First and last value of each event kind per stay."""
-    return R.baseline_values(_timeline(_tables(spark, source)))
+    return R.baseline_values(current_timeline(spark, source))
 
 
 def event_counts_by_stay(spark: SparkSession, source: str) -> DataFrame:
     """Per-stay count of each event kind, one column per kind."""
-    return R.event_counts_by_stay(_timeline(_tables(spark, source)), EVENTS)
+    return R.event_counts_by_stay(current_timeline(spark, source), EVENTS)
 
 
 def gap_stats_by_event(spark: SparkSession, source: str) -> DataFrame:
     """Gap statistics per kind of the later event."""
-    return R.gap_stats_by_event(TL.event_gaps(_timeline(_tables(spark, source))))
+    return R.gap_stats_by_event(TL.event_gaps(current_timeline(spark, source)))
 
 
 def approx_event_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of values per event kind."""
-    return R.approx_event_value_quantiles(_timeline(_tables(spark, source)))
+    return R.approx_event_value_quantiles(current_timeline(spark, source))
 
 
 def approx_gap_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate median and 90th percentile of gaps per event kind."""
-    return R.approx_gap_quantiles(TL.event_gaps(_timeline(_tables(spark, source))))
+    return R.approx_gap_quantiles(TL.event_gaps(current_timeline(spark, source)))
 
 
 def approx_distinct_stays_per_event(spark: SparkSession, source: str) -> DataFrame:
@@ -270,14 +296,14 @@ def stays_without_events(spark: SparkSession, source: str) -> DataFrame:
     """Cohort stays that contribute no event to the 72-hour timeline."""
     t = _tables(spark, source)
     cohort = _cohort(t)
-    return R.stays_without_events(cohort, _timeline(t, cohort=cohort))
+    return R.stays_without_events(cohort, current_timeline(spark, source))
 
 
 def cohort_by_careunit(spark: SparkSession, source: str) -> DataFrame:
     """Cohort size, event load and share of stays by first care unit."""
     t = _tables(spark, source)
     cohort = _cohort(t)
-    return R.cohort_by_careunit(cohort, t["icustays"], _timeline(t, cohort=cohort))
+    return R.cohort_by_careunit(cohort, t["icustays"], current_timeline(spark, source))
 
 
 def vasopressor_exposure_72h(spark: SparkSession, source: str) -> DataFrame:
@@ -296,7 +322,7 @@ def shared_lab_events(spark: SparkSession, source: str) -> DataFrame:
     """Laboratory results falling in the windows of several stays of one admission."""
     t = _tables(spark, source)
     cohort = _cohort(t)
-    return R.shared_lab_events(cohort, _timeline(t, cohort=cohort))
+    return R.shared_lab_events(cohort, current_timeline(spark, source))
 
 
 def lab_event_log(spark: SparkSession, source: str) -> DataFrame:
@@ -311,7 +337,7 @@ def timeline_csv_export(spark: SparkSession, source: str) -> DataFrame:
     """
     from staytrace.sources.sinks import read_csv
 
-    timeline = read_saved_timeline(spark, save_timeline(spark, source))
+    timeline = current_timeline(spark, source)
     path = output_path(spark, source, "cohort_first_72h_csv")
     write_csv_table(timeline, path, order=["stay_id", "rownum"])
     return read_csv(spark, path, TIMELINE_SCHEMA).orderBy("stay_id", "rownum")
@@ -393,7 +419,8 @@ def event_frequency_stream(spark: SparkSession, source: str) -> DataFrame:
     """
     from staytrace.streaming.frequency import stream_event_frequency
 
-    path = save_timeline(spark, source)
+    path = output_path(spark, source, TIMELINE_TABLE)
+    current_timeline(spark, source)
     files = sorted(spark.read.parquet(path).inputFiles())
     version = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:12]
     return stream_event_frequency(spark, path, output_path(spark, source, "event_frequency_stream"),
@@ -429,4 +456,4 @@ def cohort_outcome_model(spark: SparkSession, source: str) -> DataFrame:
     from staytrace.plans.model import outcome_predictions
 
     t = _tables(spark, source)
-    return outcome_predictions(_timeline(t), t["icustays"])
+    return outcome_predictions(current_timeline(spark, source), t["icustays"])

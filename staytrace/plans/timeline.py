@@ -18,6 +18,7 @@ from staytrace.functions.time import minutes_between
 from staytrace.operators.numbering import number_within, pair_with_previous
 from staytrace.plans.cohort import AS_WRITTEN, build_cohort
 from staytrace.plans.events import build_events
+from staytrace.sources.sinks import materialize
 
 TIMELINE_COLUMNS = ("stay_id", "intime", "charttime", "event", "event_value", "data_diff_adm_event", "rownum")
 TIMELINE_ORDER = ("stay_id", "rownum")
@@ -42,6 +43,21 @@ def build_timeline(tables, rules: str = AS_WRITTEN, hours: int = 72, use_inr: bo
     return number_events(build_events(tables, cohort, hours, events))
 
 
+def build_timeline_staged(tables, rules: str = AS_WRITTEN, hours: int = 72, use_inr: bool = False,
+                          cohort: DataFrame | None = None) -> DataFrame:
+    """:func:`build_timeline` with the cohort and the stacked events each written once.
+
+    The cohort feeds one interval join per key kind, and numbering reads the
+    stacked events twice (numbers inside buckets, bucket totals).  Writing
+    both to the session's checkpoint folder keeps the joins and scans from
+    running once per reader, and cuts the lineage.  Pass ``cohort`` to reuse
+    one already written.
+    """
+    if cohort is None:
+        cohort = materialize(build_cohort(tables, rules, use_inr))
+    return number_events(materialize(build_events(tables, cohort, hours)))
+
+
 def event_gaps(timeline: DataFrame) -> DataFrame:
     """Each event with the stay's previous event (``prev_`` columns) and the
     minute boundaries between them (``datetime_diff``).

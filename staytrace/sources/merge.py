@@ -68,7 +68,9 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str], buckets: int,
     spark = updates.sparkSession
     key = list(key)
     cols = updates.columns
-    upd = updates.withColumn(BUCKET, bucket_of(key, buckets))
+    # The updates give both the keys to drop and the rows to insert; staging
+    # them computes their plan (often a whole recomputation) only once.
+    upd = _stage(updates.withColumn(BUCKET, bucket_of(key, buckets)))
     keys = upd.select(*key, BUCKET)
     if replace is not None:
         keys = keys.unionByName(replace.select(*key).withColumn(BUCKET, bucket_of(key, buckets)))
