@@ -247,6 +247,11 @@ def hourly_event_counts(spark: SparkSession, source: str) -> DataFrame:
     return R.hourly_event_counts(current_timeline(spark, source))
 
 
+def timeline_event_density(spark: SparkSession, source: str) -> DataFrame:
+    """Events per active stay-hour by kind, with charting bursts counted."""
+    return R.timeline_event_density(current_timeline(spark, source))
+
+
 def stay_event_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per stay: how many events of how many kinds, and when they start and end."""
     return R.stay_event_summary(current_timeline(spark, source))

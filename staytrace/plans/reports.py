@@ -46,6 +46,37 @@ def hourly_event_counts(timeline: DataFrame) -> DataFrame:
         F.count_distinct("stay_id").cast("long").alias("stays"))
 
 
+def timeline_event_density(timeline: DataFrame, burst_factor: float = 4.0) -> DataFrame:
+    """How densely each kind is charted: events per active stay-hour.
+
+    A stay-hour is one hour since entry (``floor(offset / 60)``) of one stay
+    holding at least one event of the kind.  Per kind: active stay-hours,
+    events, mean and largest count per active stay-hour, and the *burst*
+    stay-hours whose count exceeds ``burst_factor`` times that mean.  Bursts
+    (repeated entries, device feeds) would dominate per-hour features, so they
+    are worth seeing before modelling.
+
+    Counts per (stay, hour, kind) aggregate partially before the shuffle, so a
+    stay holding a large share of rows is combined map-side.  The per-kind
+    means joined back hold one row per event kind (fourteen at most), which is
+    what makes broadcasting them safe.
+    """
+    hour = F.floor(F.col("data_diff_adm_event") / 60).cast("long")
+    cells = timeline.groupBy("stay_id", hour.alias("hour"), "event").agg(F.count(F.lit(1)).alias("n"))
+    per_kind = (cells.groupBy("event")
+                .agg(F.count(F.lit(1)).cast("long").alias("stay_hours"),
+                     F.sum("n").cast("long").alias("events"),
+                     F.max("n").cast("long").alias("max_per_stay_hour"))
+                .withColumn("mean_per_stay_hour", F.col("events") / F.col("stay_hours")))
+    means = F.broadcast(per_kind.select("event", "mean_per_stay_hour"))
+    bursts = (cells.join(means, "event")
+              .where(F.col("n") > F.lit(burst_factor) * F.col("mean_per_stay_hour"))
+              .groupBy("event").agg(F.count(F.lit(1)).cast("long").alias("burst_stay_hours")))
+    return (per_kind.join(bursts, "event", "left").fillna(0, ["burst_stay_hours"])
+            .select("event", "stay_hours", "events", "mean_per_stay_hour", "max_per_stay_hour",
+                    "burst_stay_hours"))
+
+
 def stay_event_summary(timeline: DataFrame) -> DataFrame:
     """Per stay: event count, distinct kinds, first and last times and offsets."""
     return timeline.groupBy("stay_id").agg(
@@ -228,7 +259,11 @@ def approx_distinct_stays_per_event(tables, rsd: float = 0.01) -> DataFrame:
         long = rows.unpivot([spec.key], list(spec.events()), "event", "event_value").where(
             F.col("event_value").isNotNull()).select(spec.key, "event")
         if spec.key == "hadm_id":
-            long = long.join(stays.where(F.col("hadm_id").isNotNull()), "hadm_id").select("stay_id", "event")
+            # Only which admissions have a kind matters, so labs shrink to distinct
+            # (admission, kind) pairs (aggregated map-side) before they fan out
+            # to the stays of each admission.
+            long = (long.distinct().join(stays.where(F.col("hadm_id").isNotNull()), "hadm_id")
+                    .select("stay_id", "event"))
         else:
             long = long.join(stays.select("stay_id"), "stay_id", "left_semi")
         frames.append(long.select("stay_id", "event"))
@@ -275,6 +310,16 @@ SELECT event, CAST(floor(data_diff_adm_event / 60) AS BIGINT) AS hour, count(*)
        count(DISTINCT stay_id) AS stays
 FROM timeline GROUP BY ALL""")
 
+TIMELINE_EVENT_DENSITY_SQL = _over_timeline("""
+, cells AS (SELECT stay_id, CAST(floor(data_diff_adm_event / 60) AS BIGINT) AS hour, event, count(*) AS n
+            FROM timeline GROUP BY ALL),
+kinds AS (SELECT event, count(*) AS stay_hours, sum(n) AS events, max(n) AS max_per_stay_hour,
+                 sum(n) / count(*) AS mean_per_stay_hour FROM cells GROUP BY event)
+SELECT k.event, k.stay_hours, k.events, k.mean_per_stay_hour, k.max_per_stay_hour,
+       (SELECT count(*) FROM cells c WHERE c.event = k.event AND c.n > 4.0 * k.mean_per_stay_hour)
+         AS burst_stay_hours
+FROM kinds k""")
+
 STAY_EVENT_SUMMARY_SQL = _over_timeline("""
 SELECT stay_id, count(*) AS events, count(DISTINCT event) AS event_types, min(charttime) AS first_charttime,
        max(charttime) AS last_charttime, min(data_diff_adm_event) AS first_offset, max(data_diff_adm_event) AS last_offset

@@ -102,6 +102,7 @@ REPORT_SQL = {
     "daily": (lambda t, c, s: reports.daily_event_counts(t), reports.DAILY_EVENT_COUNTS_SQL),
     "hourly": (lambda t, c, s: reports.hourly_event_counts(t), reports.HOURLY_EVENT_COUNTS_SQL),
     "summary": (lambda t, c, s: reports.stay_event_summary(t), reports.STAY_EVENT_SUMMARY_SQL),
+    "density": (lambda t, c, s: reports.timeline_event_density(t), reports.TIMELINE_EVENT_DENSITY_SQL),
     "value_stats": (lambda t, c, s: reports.event_value_stats(t), reports.EVENT_VALUE_STATS_SQL),
     "worst_sofa": (lambda t, c, s: reports.worst_sofa(t), reports.WORST_SOFA_72H_SQL),
     "baseline": (lambda t, c, s: reports.baseline_values(t), reports.BASELINE_VALUES_SQL),
