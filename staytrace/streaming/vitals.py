@@ -1,4 +1,16 @@
-"""Hourly vital-sign summaries per stay, maintained from a vital-sign stream."""
+"""Hourly vital-sign summaries per stay, maintained from a vital-sign stream.
+
+The stream keeps no aggregation state.  Each micro-batch is reduced to
+partial aggregates per (stay, chart hour): the row count, the sum and count of
+each averaged measure, and the lowest oxygen saturation.  These are folded
+into a keyed table holding the same partial columns, so a row arriving days
+late simply adds to its hour, and nothing in memory grows with the number of
+stay-hours ever seen.  Means are computed when the table is read.
+
+Each stored row records the last micro-batch folded into it.  A batch replayed
+after a failure finds its keys already at its id and adds nothing to them, so
+the table is the same whether or not a batch ran twice.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +18,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staytrace.sources.merge import merge_into, read_merged
+from staytrace.sources.merge import INCOMING, merge_into, read_merged
 from staytrace.streaming.sources import read_stream
 
+HOURLY_KEY = ("stay_id", "hour_start")
+LAST_BATCH = "last_batch"
 HOURLY_SCHEMA = T.StructType([
     T.StructField("stay_id", T.LongType()), T.StructField("hour_start", T.TimestampNTZType()),
     T.StructField("rows", T.LongType()), T.StructField("mean_heart_rate", T.DoubleType()),
     T.StructField("mean_mbp", T.DoubleType()), T.StructField("min_spo2", T.DoubleType()),
 ])
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("stay_id", T.LongType()), T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("heart_rate_sum", T.DoubleType()), T.StructField("heart_rate_n", T.LongType()),
+    T.StructField("mbp_sum", T.DoubleType()), T.StructField("mbp_n", T.LongType()),
+    T.StructField("min_spo2", T.DoubleType()), T.StructField(LAST_BATCH, T.LongType()),
+])
 HOURLY_BUCKETS = 32
 
 
-def hourly_vitals(vitals: DataFrame) -> DataFrame:
-    """Per stay and chart hour: rows, mean heart rate, mean recorded pressure and
-    lowest oxygen saturation.  Works on a batch or a streaming frame."""
+def hourly_partials(vitals: DataFrame) -> DataFrame:
+    """Per stay and chart hour: rows, sums and counts of heart rate and recorded
+    pressure, and the lowest oxygen saturation.  Partials of disjoint row sets
+    combine by adding sums and counts and taking the smaller minimum."""
     return vitals.groupBy("stay_id", F.window("charttime", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.avg("heart_rate").alias("mean_heart_rate"),
-        F.avg("mbp").alias("mean_mbp"), F.min("spo2").alias("min_spo2"),
-    ).select("stay_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "rows", "mean_heart_rate",
-             "mean_mbp", "min_spo2")
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.sum("heart_rate").alias("heart_rate_sum"), F.count("heart_rate").cast("long").alias("heart_rate_n"),
+        F.sum("mbp").alias("mbp_sum"), F.count("mbp").cast("long").alias("mbp_n"),
+        F.min("spo2").alias("min_spo2"),
+    ).select("stay_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "rows", "heart_rate_sum",
+             "heart_rate_n", "mbp_sum", "mbp_n", "min_spo2")
+
+
+def summarize(partials: DataFrame) -> DataFrame:
+    """Means from partials: NULL where an hour has no value of the measure."""
+
+    def mean(name: str):
+        return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum") / F.col(f"{name}_n"))
+
+    return partials.select("stay_id", "hour_start", "rows", mean("heart_rate").alias("mean_heart_rate"),
+                           mean("mbp").alias("mean_mbp"), "min_spo2")
+
+
+def hourly_vitals(vitals: DataFrame) -> DataFrame:
+    """The hourly summaries of a batch of vital-sign rows."""
+    return summarize(hourly_partials(vitals))
+
+
+def _fold(batch_id: int):
+    """Combine rule for :func:`merge_into`: add incoming partials to stored ones,
+    unless the stored row already holds batch ``batch_id`` or a later one."""
+    key = list(HOURLY_KEY)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        seen = rows.where(~F.col(INCOMING)).select(*key, F.col(LAST_BATCH).alias("_seen"))
+        counted = rows.join(seen, key, "left").where(
+            ~F.col(INCOMING) | F.col("_seen").isNull() | (F.col("_seen") < F.lit(batch_id)))
+        return counted.groupBy(*key).agg(
+            F.sum("rows").cast("long").alias("rows"),
+            F.sum("heart_rate_sum").alias("heart_rate_sum"), F.sum("heart_rate_n").cast("long").alias("heart_rate_n"),
+            F.sum("mbp_sum").alias("mbp_sum"), F.sum("mbp_n").cast("long").alias("mbp_n"),
+            F.min("min_spo2").alias("min_spo2"), F.max(LAST_BATCH).alias(LAST_BATCH))
+
+    return combine
+
+
+def fold_batch(batch: DataFrame, batch_id: int, target: str, buckets: int = HOURLY_BUCKETS) -> None:
+    """Fold one micro-batch of vital-sign rows into the partials table ``target``."""
+    partials = hourly_partials(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("long"))
+    merge_into(partials, target, list(HOURLY_KEY), buckets, combine=_fold(batch_id))
+
+
+def read_hourly(spark: SparkSession, target: str) -> DataFrame:
+    """The hourly summaries held by the partials table ``target``."""
+    return summarize(read_merged(spark, target, PARTIAL_SCHEMA))
 
 
 def stream_hourly_vitals(spark: SparkSession, root: str, target: str, checkpoint: str,
                          buckets: int = HOURLY_BUCKETS) -> DataFrame:
-    """Maintain :func:`hourly_vitals` in ``target`` from a stream of ``vitalsign``.
+    """Maintain the hourly summaries in ``target`` from a stream of ``vitalsign``.
 
-    The aggregate runs in update mode without a watermark, so rows arriving
-    late still reach their hour; each micro-batch's updated hours replace
-    their rows in ``target`` by key.  The state store and the table survive a
-    restart from the checkpoint.
+    Each micro-batch is folded in by :func:`fold_batch`; the checkpoint records
+    the files consumed, so a restart resumes where the last batch ended.  Runs
+    until all available input is processed and returns the summaries.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, target, ["stay_id", "hour_start"], buckets)
-
-    query = (hourly_vitals(read_stream(spark, root, "vitalsign")).writeStream.outputMode("update")
-             .foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (read_stream(spark, root, "vitalsign").writeStream
+             .foreachBatch(lambda batch, batch_id: fold_batch(batch, batch_id, target, buckets))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, target, HOURLY_SCHEMA)
+    return read_hourly(spark, target)
 
 
 # Reference SQL (DuckDB) of the hourly summaries over the whole table.

@@ -58,3 +58,57 @@ def test_timeline_stream_equals_batch_and_restarts(spark, tmp_path):
     first = _rows(stream_timeline(spark, root, *args))
     assert first == _rows(TL.build_timeline(Tables(spark, root)))
     assert _rows(stream_timeline(spark, root, *args)) == first
+
+
+def _hourly_canon(df):
+    """Hourly rows with means to 8 significant digits (sums may add in any order)."""
+    def canon(v):
+        if isinstance(v, float):
+            return "NaN" if v != v else float(f"{v:.8g}")
+        return v
+    return Counter(tuple(canon(v) for v in r) for r in df.collect())
+
+
+def test_hourly_vitals_fold_counts_late_rows_and_ignores_replays(spark, tmp_path):
+    from staytrace.streaming.vitals import fold_batch, hourly_vitals, read_hourly
+
+    t0 = dt.datetime(2150, 1, 1, 8, 10)
+    rows = [
+        {"stay_id": 1, "subject_id": 1, "charttime": t0, "heart_rate": 80.0, "mbp": 70.0, "spo2": 97.0},
+        {"stay_id": 1, "subject_id": 1, "charttime": t0 + dt.timedelta(minutes=40), "heart_rate": 90.0, "spo2": 95.0},
+        {"stay_id": 1, "subject_id": 1, "charttime": t0 + dt.timedelta(minutes=55), "heart_rate": None},
+        {"stay_id": 2, "subject_id": 2, "charttime": t0, "heart_rate": float("nan"), "mbp": None, "spo2": None},
+        # A row for the first hour of stay 1, arriving two batches later.
+        {"stay_id": 1, "subject_id": 1, "charttime": t0 + dt.timedelta(minutes=5), "heart_rate": 100.0, "mbp": 60.0,
+         "spo2": 91.0},
+    ]
+    batches = [rows[:2], rows[2:4], rows[4:]]
+    target = str(tmp_path / "hourly")
+    for batch_id, part in enumerate(batches):
+        fold_batch(frame(spark, "vitalsign", part), batch_id, target, buckets=4)
+        if batch_id == 1:
+            # The same batch again, as after a failure before its commit.
+            fold_batch(frame(spark, "vitalsign", part), batch_id, target, buckets=4)
+    got = _hourly_canon(read_hourly(spark, target))
+    want = _hourly_canon(hourly_vitals(frame(spark, "vitalsign", rows)))
+    assert got == want
+    assert sum(n for r, n in got.items() if r[0] == 1) == 2  # stay 1: hours 08:00 and 09:00
+
+
+def test_hourly_vitals_stream_equals_batch_sql(spark, tmp_path):
+    import duckdb
+
+    from staytrace.streaming.vitals import VITALS_HOURLY_SQL, stream_hourly_vitals
+
+    source = data_dir("odd")
+    target, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+    got = stream_hourly_vitals(spark, source, target, ckpt, buckets=4)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW vitalsign AS SELECT * FROM read_parquet('{source}/vitalsign.parquet')")
+    want = con.execute(VITALS_HOURLY_SQL).fetchall()
+    con.close()
+    assert _hourly_canon(got) == Counter(
+        tuple("NaN" if isinstance(v, float) and v != v else (float(f"{v:.8g}") if isinstance(v, float) else v)
+              for v in r) for r in want)
+    again = stream_hourly_vitals(spark, source, target, ckpt, buckets=4)
+    assert _hourly_canon(again) == _hourly_canon(got)
