@@ -297,6 +297,12 @@ def approx_distinct_stays_per_event(spark: SparkSession, source: str) -> DataFra
     return R.approx_distinct_stays_per_event(_tables(spark, source))
 
 
+def event_coverage_72h(spark: SparkSession, source: str) -> DataFrame:
+    """Cohort stays with each event kind by 24, 48 and 72 hours, and their share."""
+    t = _tables(spark, source)
+    return R.event_coverage(C.build_cohort(t), current_timeline(spark, source))
+
+
 def stays_without_events(spark: SparkSession, source: str) -> DataFrame:
     """Cohort stays that contribute no event to the 72-hour timeline."""
     t = _tables(spark, source)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staytrace.functions.time import add_hours
 from staytrace.operators.aggregates import share_of_total, sort_by_count
 from staytrace.operators.intervals import join_after_anchor
 from staytrace.plans.events import EVENTS, LAB_EVENTS, REPORT_EVENTS, SOURCES, wide_rows
@@ -77,6 +78,33 @@ def timeline_event_density(timeline: DataFrame, burst_factor: float = 4.0) -> Da
                     "burst_stay_hours"))
 
 
+def event_coverage(cohort: DataFrame, timeline: DataFrame, hours: Sequence[int] = (24, 48, 72)) -> DataFrame:
+    """How many cohort stays have at least one event of each kind by each
+    horizon, and what share of the cohort that is.
+
+    A stay is covered by ``h`` hours when its first event of the kind has
+    ``charttime <= intime + h hours``.  Shares are percentages of all cohort
+    stays, those without any event included, rounded to two decimals.  This is
+    the missingness to expect of a per-kind feature taken at that horizon.
+
+    First times come from a partial aggregate per (stay, kind); the cohort
+    size is a single count attached to the per-kind rows (one per kind) by a
+    window over that small frame.
+    """
+    firsts = timeline.groupBy("stay_id", "intime", "event").agg(F.min("charttime").alias("_first"))
+    covered = {h: F.sum(F.when(F.col("_first") <= add_hours("intime", h), 1).otherwise(0)).cast("long")
+               for h in hours}
+    per_kind = (firsts.groupBy("event").agg(*[c.alias(f"stays_{h}h") for h, c in covered.items()])
+                .withColumn("_cohort", F.lit(None).cast("long")))
+    size = cohort.agg(F.count_distinct("stay_id").cast("long").alias("_cohort"))
+    rows = per_kind.unionByName(size, allowMissingColumns=True)
+    with_size = rows.withColumn("cohort_stays", F.max("_cohort").over(Window.partitionBy()))
+    shares = [F.round(F.try_divide(F.col(f"stays_{h}h") * F.lit(100.0), F.col("cohort_stays").cast("double")), 2)
+              .alias(f"share_{h}h") for h in hours]
+    return (with_size.where(F.col("event").isNotNull())
+            .select("event", "cohort_stays", *[f"stays_{h}h" for h in hours], *shares))
+
+
 def stay_event_summary(timeline: DataFrame) -> DataFrame:
     """Per stay: event count, distinct kinds, first and last times and offsets."""
     return timeline.groupBy("stay_id").agg(
@@ -320,6 +348,21 @@ SELECT k.event, k.stay_hours, k.events, k.mean_per_stay_hour, k.max_per_stay_hou
          AS burst_stay_hours
 FROM kinds k""")
 
+EVENT_COVERAGE_SQL = _over_timeline("""
+, firsts AS (SELECT stay_id, intime, event, min(charttime) AS first_time FROM timeline GROUP BY ALL),
+size AS (SELECT count(DISTINCT stay_id) AS cohort_stays FROM cohort_all)
+SELECT event, size.cohort_stays,
+       sum(CASE WHEN first_time <= intime + INTERVAL 24 HOUR THEN 1 ELSE 0 END) AS stays_24h,
+       sum(CASE WHEN first_time <= intime + INTERVAL 48 HOUR THEN 1 ELSE 0 END) AS stays_48h,
+       sum(CASE WHEN first_time <= intime + INTERVAL 72 HOUR THEN 1 ELSE 0 END) AS stays_72h,
+       round(100.0 * sum(CASE WHEN first_time <= intime + INTERVAL 24 HOUR THEN 1 ELSE 0 END) / size.cohort_stays, 2)
+         AS share_24h,
+       round(100.0 * sum(CASE WHEN first_time <= intime + INTERVAL 48 HOUR THEN 1 ELSE 0 END) / size.cohort_stays, 2)
+         AS share_48h,
+       round(100.0 * sum(CASE WHEN first_time <= intime + INTERVAL 72 HOUR THEN 1 ELSE 0 END) / size.cohort_stays, 2)
+         AS share_72h
+FROM firsts, size GROUP BY event, size.cohort_stays""", with_cohort=True)
+
 STAY_EVENT_SUMMARY_SQL = _over_timeline("""
 SELECT stay_id, count(*) AS events, count(DISTINCT event) AS event_types, min(charttime) AS first_charttime,
        max(charttime) AS last_charttime, min(data_diff_adm_event) AS first_offset, max(data_diff_adm_event) AS last_offset

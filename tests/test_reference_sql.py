@@ -109,6 +109,7 @@ REPORT_SQL = {
     "counts_by_stay": (lambda t, c, s: reports.event_counts_by_stay(t), reports.EVENT_COUNTS_BY_STAY_SQL),
     "gap_stats": (lambda t, c, s: reports.gap_stats_by_event(timeline.event_gaps(t)), reports.GAP_STATS_BY_EVENT_SQL),
     "without_events": (lambda t, c, s: reports.stays_without_events(c, t), reports.STAYS_WITHOUT_EVENTS_SQL),
+    "coverage": (lambda t, c, s: reports.event_coverage(c, t), reports.EVENT_COVERAGE_SQL),
     "careunit": (lambda t, c, s: reports.cohort_by_careunit(c, s, t), reports.COHORT_BY_CAREUNIT_SQL),
     "shared_labs": (lambda t, c, s: reports.shared_lab_events(c, t), reports.SHARED_LAB_EVENTS_SQL),
 }
