@@ -21,6 +21,7 @@ The result is deterministic: distinct rows are ordered by all their columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str], buc
     """
     group = list(group)
     cols = df.columns
+    # Rows with a NULL group or bucket can never meet their bucket offsets in
+    # the join below.  Dropping them here, for both branches alike, makes the
+    # two branches' plans equal up to the copy-counting shuffle, so Spark
+    # scans and shuffles the input once and reuses that exchange.
+    df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*group, bucket]]))
     tiebreak = [c for c in cols if c not in group and c not in order and c != bucket]
     signs = _negative_zero_flags(df)
     flagged = df.withColumns({flag: (F.col(c) == 0) & F.col(c).cast("string").startswith("-")
