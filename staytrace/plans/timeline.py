@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.functions.time import minutes_between
@@ -74,12 +74,21 @@ def same_type_gaps(timeline: DataFrame) -> DataFrame:
 
     Columns ``stay_id, event, charttime, prev_charttime, gap_minutes``; a
     stay-kind with k events gives k - 1 rows.
+
+    Rows are first collapsed to distinct times per (stay, kind) with their
+    counts (a partial aggregate).  Each distinct time then pairs once with
+    the previous distinct time (``lag``), and each extra copy at that time
+    pairs with the time itself (gap 0).  In a timeline cut to windows of a
+    few days a (stay, kind) holds at most one distinct time per second of the
+    window, so the ``lag`` partition stays bounded however large a stay is.
     """
-    times = timeline.select("stay_id", "event", "charttime", "data_diff_adm_event")
-    numbered = number_within(times, ["stay_id", "event"], ["charttime"], bucket="data_diff_adm_event", out="_n")
-    pairs = pair_with_previous(numbered, ["stay_id", "event"], "_n")
-    return pairs.select("stay_id", "event", "charttime", "prev_charttime",
-                        minutes_between("prev_charttime", "charttime").alias("gap_minutes"))
+    times = (timeline.groupBy("stay_id", "event", "charttime").agg(F.count(F.lit(1)).alias("_copies"))
+             .withColumn("_prev", F.lag("charttime").over(
+                 Window.partitionBy("stay_id", "event").orderBy("charttime"))))
+    partners = F.concat(F.filter(F.array(F.col("_prev")), lambda t: t.isNotNull()),
+                        F.array_repeat(F.col("charttime"), (F.col("_copies") - 1).cast("int")))
+    pairs = times.select("stay_id", "event", "charttime", F.explode(partners).alias("prev_charttime"))
+    return pairs.withColumn("gap_minutes", minutes_between("prev_charttime", "charttime"))
 
 
 def restrict_to_events(timeline: DataFrame, events: Iterable[str] | None) -> DataFrame:

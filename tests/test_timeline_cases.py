@@ -99,3 +99,18 @@ def test_same_type_gaps(spark):
     rows = TL.same_type_gaps(TL.build_timeline(_rows(spark))).collect()
     got = sorted((r.event, r.gap_minutes) for r in rows)
     assert got == [("mbp", 60), ("norepinephrine_equivalent_dose", 60)]
+
+
+def test_same_type_gaps_with_copies_and_ties(spark):
+    """Three rows at one time and one later: two zero gaps, then one to the later time."""
+    t0 = dt.datetime(2150, 1, 1, 8, 0, 30)
+    timeline = spark.createDataFrame(
+        [(1, t0, t0, "heart_rate", 80.0), (1, t0, t0, "heart_rate", 80.0), (1, t0, t0, "heart_rate", 81.0),
+         (1, t0, t0 + dt.timedelta(seconds=45), "heart_rate", 82.0), (1, t0, t0, "mbp", 70.0),
+         (2, t0, t0, "heart_rate", 90.0)],
+        "stay_id long, intime timestamp_ntz, charttime timestamp_ntz, event string, event_value double")
+    got = sorted((r.stay_id, r.event, r.charttime, r.prev_charttime, r.gap_minutes)
+                 for r in TL.same_type_gaps(timeline).collect())
+    later = t0 + dt.timedelta(seconds=45)
+    assert got == [(1, "heart_rate", t0, t0, 0), (1, "heart_rate", t0, t0, 0),
+                   (1, "heart_rate", later, t0, 1)]
