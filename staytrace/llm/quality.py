@@ -28,9 +28,10 @@ RULES = {
     "capitals": ("n_capitals > 0.4 * word_chars", "n_capitals <= 0.15 * word_chars"),
     "word_length": ("word_chars < 2 * n_words or word_chars > 14 * n_words", "word_chars between 3 * n_words and 10 * n_words"),
 }
-#: How often a rule is expected to vote against, abstain and vote for, on good and on bad
-#: texts.  Faults rarely come together, so votes alone can't tell which class a rule marks.
-EXPECTED_GOOD, EXPECTED_BAD = (0.005, 0.1, 0.895), (0.25, 0.15, 0.6)
+#: How often a rule that doesn't abstain is expected to vote against a good and a bad text, and
+#: the share of good texts.  Faults rarely come together, so votes alone can't tell which
+#: class a rule marks; these weigh in as prior counts, given as multiples of the corpus.
+AGAINST_GOOD, AGAINST_BAD, SHARE_GOOD = (0.002, 5), (0.25, 0.1), (0.9, 1)
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 
 
@@ -91,27 +92,24 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", *_COUNTS])
 
 
-def estimate_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
-    """Log-odds of a good text by rule and vote; the last row starts with those of any text.
+def estimate_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Log-odds that a text is good, by rule and vote; the last row starts with those of any text.
 
     ``patterns`` holds votes 0 (against), 1 (abstains) and 2 (for); ``counts`` says how many
-    texts voted so.  Each rule knows one fault only, so a vote against says much and a vote for
-    says little; the estimate starts from there, and the expected shares weigh in as prior counts.
+    texts voted so.  An abstention says nothing.
     """
-    rules = patterns.shape[1]
-    votes, texts = np.eye(3)[patterns], counts.sum()
-    good = 1 / (1 + np.exp(4.0 * (patterns == 0).sum(axis=1) - 2))
+    texts = counts.sum()
+    against, voted = (patterns == 0).astype(float), (patterns != 1).astype(float)
+    good = (against.sum(axis=1) == 0).astype(float)
+    odds = np.zeros((patterns.shape[1] + 1, 3))
     for _ in range(steps):
-        odds = np.zeros((rules + 1, 3))
-        share = []
-        for weight, expected, strength in ((good, EXPECTED_GOOD, texts), (1 - good, EXPECTED_BAD, 0.1 * texts)):
-            seen = np.einsum("p,prv->rv", weight * counts, votes) + (strength + 1) * np.array(expected)
-            share.append((seen / seen.sum(axis=1, keepdims=True), (weight * counts).sum() + 1))
-        odds[:rules] = np.log(share[0][0] / share[1][0])
-        # A vote for a text is never evidence against it, nor the other way round.
-        odds[:rules, 0], odds[:rules, 2] = np.minimum(odds[:rules, 0], 0), np.maximum(odds[:rules, 2], 0)
-        odds[rules, 0] = np.log(share[0][1] / share[1][1])
-        good = 1 / (1 + np.exp(-np.clip(odds[rules, 0] + np.einsum("prv,rv->p", votes, odds[:rules]), -50, 50)))
+        rates = []
+        for weight, (expected, strength) in ((good * counts, AGAINST_GOOD), ((1 - good) * counts, AGAINST_BAD)):
+            rates.append((weight @ against + expected * (strength * texts + 1)) / (weight @ voted + strength * texts + 1))
+        share = ((good * counts).sum() + SHARE_GOOD[0] * (SHARE_GOOD[1] * texts + 1)) / (texts + SHARE_GOOD[1] * texts + 1)
+        odds[:-1, 0], odds[:-1, 2] = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
+        odds[-1, 0] = np.log(share / (1 - share))
+        good = 1 / (1 + np.exp(-(odds[-1, 0] + against @ odds[:-1, 0] + (voted - against) @ odds[:-1, 2])))
     return odds
 
 
