@@ -14,12 +14,13 @@ that depth and no further, most significant digit first:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staytrace.llm.words import _BYTE, blocks, mix, powers, utf8
 from staytrace.sources.sinks import materialize
@@ -162,9 +163,9 @@ def _repeats(depth: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
         rows = []
-        for id_, text, copy, ranges in zip(*(c.to_pylist() for c in batch.columns)):
+        for text, copy, ranges in zip(*(c.to_pylist() for c in batch.columns[:3])):
             raw = (text or "").encode()
             spans: list[list[int]] = []
             for r in [{"begin": 0, "end": len(raw)}] if copy else sorted(ranges or [], key=lambda r: r["begin"]):
@@ -173,18 +174,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     spans.append([r["begin"], r["end"]])
             edges = [0, *(x for span in spans for x in span), len(raw)]
-            kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((id_, len(raw), spans, kept))
-            if len(rows) == 1000:
-                yield _batch(rows, _KEPT)
-                rows = []
-        yield _batch(rows, _KEPT)
+            rows.append((len(raw), spans, b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+        cut = _batch(rows, _KEPT)
+        yield pa.RecordBatch.from_arrays([*batch.columns[3:], *cut.columns], [*batch.schema.names[3:], *cut.schema.names])
 
 
-_KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.list_(pa.int32()))), ("kept", pa.binary())])
+_KEPT = pa.schema([("n_bytes", pa.int64()), ("spans", pa.list_(pa.list_(pa.int32()))), ("kept", pa.binary())])
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", depth: int = PASSAGE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", depth: int = PASSAGE_BYTES,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Cut every byte under a ``depth``-byte string that also starts earlier in the corpus.
 
     Earlier means a smaller id, or a smaller position in the same text; strings are judged
@@ -192,9 +191,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ranges, merged where they touch, and the remaining bytes, which may begin or end inside
     a character.  Null texts are empty.  Rows that repeat id and text are one document, a
     missing id counts as smallest, and ids repeated with other texts go by a hash of the text.
-    Other columns are ignored.  ``depth`` must be 80 or more.
+    The columns named in ``carry`` follow ``doc_id``; others are ignored.  ``depth`` must be 80
+    or more.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).withColumns({
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), *carry, F.col(text_column).cast("string").alias("text")).withColumns({
         "id": F.coalesce("doc_id", F.lit(-(1 << 63))), "sum": F.xxhash64("text")})
     named = docs.where(F.octet_length("text") >= depth).select("id", "sum", F.md5(F.encode("text", "UTF-8")).alias("whole"))
     copies = materialize(named.join(named.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "whole")
@@ -210,8 +210,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .mapInArrow(_repeats(depth), "id long, sum long, begin int, end int"))
     ranges = ranges.groupBy("id", "sum").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     marks = ranges.join(copies, ["id", "sum"], "full")
-    return docs.join(marks, ["id", "sum"], "left").select("doc_id", "text", F.coalesce("copy", F.lit(False)), "ranges").mapInArrow(
-        _cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
+    cut = docs.join(marks, ["id", "sum"], "left").select("text", F.coalesce("copy", F.lit(False)), "ranges", "doc_id", *carry)
+    schema = T.StructType([*cut.schema.fields[3:], *T.StructType.fromDDL("n_bytes long, spans array<array<int>>, kept binary").fields])
+    return cut.mapInArrow(_cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
