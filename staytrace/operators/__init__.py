@@ -1,24 +1,14 @@
 """General operators over anchored event data, independent of the clinical study."""
 
-from staytrace.operators.aggregates import distinct_keys, first_time_per_value, share_of_total, sort_by_count
-from staytrace.operators.intervals import (
-    drop_matching,
-    join_after_anchor,
-    join_anchored,
-    join_before_anchor,
-    keep_matching,
-)
+from staytrace.operators.aggregates import first_time_per_value, share_of_total, sort_by_count
+from staytrace.operators.intervals import join_after_anchor, join_anchored
 from staytrace.operators.numbering import number_within, pair_with_previous
 from staytrace.operators.reshape import union_events, unpivot_present
 
 __all__ = [
-    "distinct_keys",
-    "drop_matching",
     "first_time_per_value",
     "join_after_anchor",
     "join_anchored",
-    "join_before_anchor",
-    "keep_matching",
     "number_within",
     "pair_with_previous",
     "share_of_total",

@@ -8,11 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per distinct combination of ``cols``."""
-    return df.select(*cols).distinct()
-
-
 def first_time_per_value(df: DataFrame, keys: Sequence[str], value: str, time: str) -> DataFrame:
     """Earliest ``time`` at which each distinct ``value`` appears for each key.
 

@@ -38,13 +38,11 @@ def join_anchored(
     before_hours: int = 0,
     anchor_time: str = "intime",
     bucket_hours: int = 24,
-    how: str = "inner",
 ) -> DataFrame:
     """Pairs of anchor and record with equal key and
     ``anchor_time - before_hours <= time <= anchor_time + after_hours``.
 
-    ``how`` may be ``inner``, ``left_semi`` or ``left_anti``.  Records with a
-    NULL key or time never match.  The two inputs must not share column names
+    Records with a NULL key or time never match.  The two inputs must not share column names
     other than the key.
     """
     keys = [key] if isinstance(key, str) else list(key)
@@ -53,34 +51,11 @@ def join_anchored(
     a = anchors.withColumn(_BUCKET, F.explode(F.sequence(_bucket(lo, bucket_hours), _bucket(hi, bucket_hours))))
     r = records.withColumn(_BUCKET, _bucket(F.col(time), bucket_hours))
     cond = [a[k] == r[k] for k in keys] + [a[_BUCKET] == r[_BUCKET], r[time].between(lo, hi)]
-    joined = a.join(r, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.drop(_BUCKET)
-    return joined.select(*[a[c] for c in anchors.columns],
+    return a.join(r, cond).select(*[a[c] for c in anchors.columns],
                          *[r[c] for c in records.columns if c not in keys])
 
 
 def join_after_anchor(anchors: DataFrame, records: DataFrame, key: str, time: str, hours: int,
-                      anchor_time: str = "intime", how: str = "inner") -> DataFrame:
+                      anchor_time: str = "intime") -> DataFrame:
     """Records timed in ``[anchor, anchor + hours]``."""
-    return join_anchored(anchors, records, key, time, after_hours=hours, anchor_time=anchor_time, how=how)
-
-
-def join_before_anchor(anchors: DataFrame, records: DataFrame, key: str, time: str, hours: int,
-                       anchor_time: str = "intime", how: str = "inner") -> DataFrame:
-    """Records timed in ``[anchor - hours, anchor]`` (a look-back window)."""
-    return join_anchored(anchors, records, key, time, after_hours=0, before_hours=hours,
-                         anchor_time=anchor_time, how=how)
-
-
-def keep_matching(anchors: DataFrame, records: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Anchors with at least one matching record, each once (a semi join)."""
-    return anchors.join(records, on, "left_semi")
-
-
-def drop_matching(anchors: DataFrame, excluded: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Anchors with no matching row in ``excluded`` (an anti join).
-
-    Unlike ``NOT IN``, a NULL in ``excluded`` does not empty the result.
-    """
-    return anchors.join(excluded, on, "left_anti")
+    return join_anchored(anchors, records, key, time, after_hours=hours, anchor_time=anchor_time)

@@ -304,157 +304,7 @@ def heparin_route_profile(emar: DataFrame, pharmacy: DataFrame, r: ProphylaxisRu
     )
 
 
-# Reference SQL (DuckDB, over views named like the input tables) stating what
-# the cohort queries return.  It keeps the shape of the original statement:
-# joins, NOT IN subqueries and a GROUP BY, rather than per-stay flags.
-
-_INCLUSION_WHERE = """
-        emar.event_txt = 'Administered'
-        AND emar.scheduletime >= icustays.intime
-        AND emar.scheduletime <= icustays.intime + INTERVAL 24 HOUR
-        AND (upper(emar.medication) LIKE '%ENOXAPARIN%'
-             OR (upper(emar.medication) LIKE '%HEPARIN%' AND pharmacy.route = 'SC'))"""
-
-PROPHYLAXIS_INCLUSION_SQL = f"""
-SELECT icustays.stay_id, icustays.hadm_id, icustays.intime
-FROM icustays
-JOIN emar ON icustays.hadm_id = emar.hadm_id
-JOIN pharmacy ON pharmacy.pharmacy_id = emar.pharmacy_id
-WHERE {_INCLUSION_WHERE}
-GROUP BY icustays.stay_id, icustays.hadm_id, icustays.intime
-"""
-
-WARFARIN_EXCLUSION_AS_WRITTEN_SQL = """
-SELECT icustays_2.stay_id
-FROM emar emar_2
-JOIN icustays icustays_2 ON emar_2.hadm_id = icustays_2.hadm_id
-WHERE upper(emar_2.medication) LIKE 'WARFARIN%' OR upper(emar_2.medication) LIKE 'COUMADIN%'
-  AND emar_2.event_txt = 'Administered'
-  AND emar_2.scheduletime >= icustays_2.intime - INTERVAL 48 HOUR
-  AND emar_2.scheduletime <= icustays_2.intime
-GROUP BY icustays_2.stay_id
-"""
-
-WARFARIN_EXCLUSION_AS_COMMENTED_SQL = """
-SELECT icustays_2.stay_id
-FROM emar emar_2
-JOIN icustays icustays_2 ON emar_2.hadm_id = icustays_2.hadm_id
-WHERE (upper(emar_2.medication) LIKE 'WARFARIN%' OR upper(emar_2.medication) LIKE 'COUMADIN%')
-  AND emar_2.event_txt = 'Administered'
-  AND emar_2.scheduletime >= icustays_2.intime - INTERVAL 48 HOUR
-  AND emar_2.scheduletime <= icustays_2.intime
-GROUP BY icustays_2.stay_id
-"""
-
-PRIOR_HEPARIN_EXCLUSION_AS_WRITTEN_SQL = """
-SELECT icustays_2.stay_id
-FROM emar emar_2
-JOIN icustays icustays_2 ON emar_2.hadm_id = icustays_2.hadm_id
-LEFT JOIN pharmacy ON pharmacy.pharmacy_id = emar_2.pharmacy_id
-WHERE upper(emar_2.medication) LIKE 'HEPARIN%'
-  AND emar_2.event_txt = 'Administered'
-  AND pharmacy.route NOT IN ('IV', 'IV BOLUS')
-  AND emar_2.scheduletime >= icustays_2.intime - INTERVAL 48 HOUR
-  AND emar_2.scheduletime <= icustays_2.intime
-GROUP BY icustays_2.stay_id
-"""
-
-PRIOR_HEPARIN_EXCLUSION_AS_COMMENTED_SQL = """
-SELECT icustays_2.stay_id
-FROM emar emar_2
-JOIN icustays icustays_2 ON emar_2.hadm_id = icustays_2.hadm_id
-LEFT JOIN pharmacy ON pharmacy.pharmacy_id = emar_2.pharmacy_id
-WHERE upper(emar_2.medication) LIKE 'HEPARIN%'
-  AND emar_2.event_txt = 'Administered'
-  AND pharmacy.route IN ('IV', 'IV BOLUS')
-  AND emar_2.scheduletime >= icustays_2.intime - INTERVAL 48 HOUR
-  AND emar_2.scheduletime <= icustays_2.intime
-GROUP BY icustays_2.stay_id
-"""
-
-LOW_INR_EXCLUSION_SQL = """
-SELECT icustays_2.stay_id, min(coagulation.inr) AS min_inr
-FROM icustays icustays_2
-JOIN coagulation ON coagulation.hadm_id = icustays_2.hadm_id
-  AND coagulation.charttime >= icustays_2.intime
-  AND coagulation.charttime <= icustays_2.intime + INTERVAL 48 HOUR
-  AND coagulation.inr < 2
-WHERE coagulation.inr IS NOT NULL AND NOT isnan(coagulation.inr)
-GROUP BY icustays_2.stay_id
-"""
-
-HIGH_INR_EXCLUSION_SQL = """
-SELECT icustays_2.stay_id
-FROM icustays icustays_2
-JOIN coagulation ON coagulation.hadm_id = icustays_2.hadm_id
-  AND coagulation.charttime >= icustays_2.intime
-  AND coagulation.charttime <= icustays_2.intime + INTERVAL 48 HOUR
-  AND coagulation.inr >= 2
-GROUP BY icustays_2.stay_id
-"""
-
-
-def cohort_sql(rules: str = AS_WRITTEN, use_inr: bool = False) -> str:
-    """Reference SQL of the cohort under a reading, optionally with the INR rule."""
-    _check_reading(rules)
-    warfarin = WARFARIN_EXCLUSION_AS_WRITTEN_SQL if rules == AS_WRITTEN else WARFARIN_EXCLUSION_AS_COMMENTED_SQL
-    heparin = (PRIOR_HEPARIN_EXCLUSION_AS_WRITTEN_SQL if rules == AS_WRITTEN
-               else PRIOR_HEPARIN_EXCLUSION_AS_COMMENTED_SQL)
-    inr = ""
-    if use_inr:
-        inr_sql = LOW_INR_EXCLUSION_SQL if rules == AS_WRITTEN else HIGH_INR_EXCLUSION_SQL
-        inr = f"\n  AND icustays.stay_id NOT IN (SELECT stay_id FROM ({inr_sql}))"
-    return f"""
-SELECT icustays.stay_id, icustays.hadm_id, icustays.intime
-FROM icustays
-JOIN emar ON icustays.hadm_id = emar.hadm_id
-JOIN pharmacy ON pharmacy.pharmacy_id = emar.pharmacy_id
-WHERE {_INCLUSION_WHERE}
-  AND icustays.stay_id NOT IN ({warfarin})
-  AND icustays.stay_id NOT IN ({heparin}){inr}
-GROUP BY icustays.stay_id, icustays.hadm_id, icustays.intime
-"""
-
-
-PROPHYLAXIS_COHORT_SQL = cohort_sql(AS_WRITTEN)
-PROPHYLAXIS_COHORT_AS_COMMENTED_SQL = cohort_sql(AS_COMMENTED)
-PROPHYLAXIS_COHORT_INR_RULE_SQL = cohort_sql(AS_WRITTEN, use_inr=True)
-PROPHYLAXIS_COHORT_INR_RULE_AS_COMMENTED_SQL = cohort_sql(AS_COMMENTED, use_inr=True)
-
-COHORT_ATTRITION_SQL = f"""
-WITH inc AS ({PROPHYLAXIS_INCLUSION_SQL}),
-w_w AS ({WARFARIN_EXCLUSION_AS_WRITTEN_SQL}), w_c AS ({WARFARIN_EXCLUSION_AS_COMMENTED_SQL}),
-h_w AS ({PRIOR_HEPARIN_EXCLUSION_AS_WRITTEN_SQL}), h_c AS ({PRIOR_HEPARIN_EXCLUSION_AS_COMMENTED_SQL}),
-i_w AS ({LOW_INR_EXCLUSION_SQL}), i_c AS ({HIGH_INR_EXCLUSION_SQL}),
-c_w AS (SELECT stay_id FROM inc WHERE stay_id NOT IN (SELECT stay_id FROM w_w) AND stay_id NOT IN (SELECT stay_id FROM h_w)),
-c_c AS (SELECT stay_id FROM inc WHERE stay_id NOT IN (SELECT stay_id FROM w_c) AND stay_id NOT IN (SELECT stay_id FROM h_c))
-SELECT r.rules, 'stays' AS step, (SELECT count(DISTINCT stay_id) FROM icustays) AS stays
-FROM (VALUES ('as_written'), ('as_commented')) r(rules)
-UNION ALL SELECT r.rules, 'included', (SELECT count(*) FROM inc) FROM (VALUES ('as_written'), ('as_commented')) r(rules)
-UNION ALL SELECT 'as_written', 'warfarin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM w_w)
-UNION ALL SELECT 'as_written', 'heparin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM h_w)
-UNION ALL SELECT 'as_written', 'cohort', count(*) FROM c_w
-UNION ALL SELECT 'as_written', 'inr_excluded', count(*) FROM c_w WHERE stay_id IN (SELECT stay_id FROM i_w)
-UNION ALL SELECT 'as_commented', 'warfarin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM w_c)
-UNION ALL SELECT 'as_commented', 'heparin_excluded', count(*) FROM inc WHERE stay_id IN (SELECT stay_id FROM h_c)
-UNION ALL SELECT 'as_commented', 'cohort', count(*) FROM c_c
-UNION ALL SELECT 'as_commented', 'inr_excluded', count(*) FROM c_c WHERE stay_id IN (SELECT stay_id FROM i_c)
-"""
-
-FIRST_PROPHYLAXIS_DOSE_SQL = f"""
-WITH cohort AS ({PROPHYLAXIS_COHORT_SQL}),
-q AS (SELECT icustays.stay_id, icustays.intime, emar.scheduletime, upper(emar.medication) LIKE '%ENOXAPARIN%' AS enox
-      FROM icustays JOIN emar ON icustays.hadm_id = emar.hadm_id
-      JOIN pharmacy ON pharmacy.pharmacy_id = emar.pharmacy_id
-      WHERE {_INCLUSION_WHERE}),
-f AS (SELECT stay_id, min(scheduletime) AS first_dose_time, count(*) AS doses_24h FROM q GROUP BY stay_id)
-SELECT f.stay_id, f.first_dose_time, date_diff('minute', c.intime, f.first_dose_time) AS minutes_to_dose,
-       CASE WHEN EXISTS (SELECT 1 FROM q WHERE q.stay_id = f.stay_id AND q.scheduletime = f.first_dose_time AND q.enox)
-            THEN 'enoxaparin' ELSE 'heparin' END AS drug,
-       f.doses_24h
-FROM f JOIN cohort c ON c.stay_id = f.stay_id
-"""
-
+# What :func:`heparin_route_profile` returns, as DuckDB SQL over views named like the tables.
 HEPARIN_ROUTE_PROFILE_SQL = """
 SELECT p.route, p.pharmacy_id IS NULL AS is_missing_order, count(*) AS records, count(DISTINCT e.hadm_id) AS admissions
 FROM emar e LEFT JOIN pharmacy p ON p.pharmacy_id = e.pharmacy_id

@@ -90,7 +90,8 @@ def current_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN
 
 
 def read_saved_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, TIMELINE_SCHEMA)
+    # Merges leave a row of nulls in a bucket that lost all its rows.
+    return read_table(spark, path, TIMELINE_SCHEMA).dropna("all")
 
 
 # Cohort ------------------------------------------------------------------------------------------

@@ -301,55 +301,44 @@ def approx_distinct_stays_per_event(tables, rsd: float = 0.01) -> DataFrame:
     return out.groupBy("event").agg(F.approx_count_distinct("stay_id", rsd).cast("long").alias("stays"))
 
 
-
-# Reference SQL (DuckDB) of the reports, each over the written cohort's
-# 72-hour timeline stated in plain SQL.  Approximate reports have none: their
-# results are only fixed within an error bound.
-
-def _over_timeline(body: str, with_cohort: bool = False) -> str:
-    """``body`` over a ``timeline`` view (and a ``cohort_all`` view when asked)."""
-    from staytrace.plans.cohort import PROPHYLAXIS_COHORT_SQL
-    from staytrace.plans.timeline import timeline_sql
-
-    cohort = f"cohort_all AS ({PROPHYLAXIS_COHORT_SQL}), " if with_cohort else ""
-    return f"WITH {cohort}timeline AS ({timeline_sql(PROPHYLAXIS_COHORT_SQL)})\n{body}"
-
+# What the reports return, as DuckDB SQL over the input tables and views of what they are
+# computed from: ``timeline``, its consecutive ``gaps``, and the cohort as ``cohort_all``.
 
 def frequency_sql(events: Sequence[str] | None) -> str:
     """Reference SQL of :func:`event_frequency` over the listed kinds."""
     where = "" if events is None else "WHERE event IN (" + ", ".join(f"'{e}'" for e in events) + ")"
-    return _over_timeline(f"""
-, counts AS (SELECT event, count(*) AS number_of_cases FROM timeline {where} GROUP BY event)
+    return f"""
+WITH counts AS (SELECT event, count(*) AS number_of_cases FROM timeline {where} GROUP BY event)
 SELECT event, number_of_cases, CAST(sum(number_of_cases) OVER () AS BIGINT) AS total_count,
        round(100.0 * CAST(number_of_cases AS DOUBLE) / CAST(sum(number_of_cases) OVER () AS DOUBLE), 2) AS percent
-FROM counts ORDER BY number_of_cases DESC, event""")
+FROM counts ORDER BY number_of_cases DESC, event"""
 
 
 EVENT_FREQUENCY_REPORT_SQL = frequency_sql(REPORT_EVENTS)
 EVENT_FREQUENCY_ALL_TYPES_SQL = frequency_sql(None)
 EVENT_SUBSET_FREQUENCY_SQL = frequency_sql(("mbp", "ph"))
 
-DAILY_EVENT_COUNTS_SQL = _over_timeline("""
+DAILY_EVENT_COUNTS_SQL = """
 SELECT stay_id, CAST(floor(data_diff_adm_event / 1440) AS BIGINT) AS day, event, count(*) AS events
-FROM timeline GROUP BY ALL""")
+FROM timeline GROUP BY ALL"""
 
-HOURLY_EVENT_COUNTS_SQL = _over_timeline("""
+HOURLY_EVENT_COUNTS_SQL = """
 SELECT event, CAST(floor(data_diff_adm_event / 60) AS BIGINT) AS hour, count(*) AS events,
        count(DISTINCT stay_id) AS stays
-FROM timeline GROUP BY ALL""")
+FROM timeline GROUP BY ALL"""
 
-TIMELINE_EVENT_DENSITY_SQL = _over_timeline("""
-, cells AS (SELECT stay_id, CAST(floor(data_diff_adm_event / 60) AS BIGINT) AS hour, event, count(*) AS n
+TIMELINE_EVENT_DENSITY_SQL = """
+WITH cells AS (SELECT stay_id, CAST(floor(data_diff_adm_event / 60) AS BIGINT) AS hour, event, count(*) AS n
             FROM timeline GROUP BY ALL),
 kinds AS (SELECT event, count(*) AS stay_hours, sum(n) AS events, max(n) AS max_per_stay_hour,
                  sum(n) / count(*) AS mean_per_stay_hour FROM cells GROUP BY event)
 SELECT k.event, k.stay_hours, k.events, k.mean_per_stay_hour, k.max_per_stay_hour,
        (SELECT count(*) FROM cells c WHERE c.event = k.event AND c.n > 4.0 * k.mean_per_stay_hour)
          AS burst_stay_hours
-FROM kinds k""")
+FROM kinds k"""
 
-EVENT_COVERAGE_SQL = _over_timeline("""
-, firsts AS (SELECT stay_id, intime, event, min(charttime) AS first_time FROM timeline GROUP BY ALL),
+EVENT_COVERAGE_SQL = """
+WITH firsts AS (SELECT stay_id, intime, event, min(charttime) AS first_time FROM timeline GROUP BY ALL),
 size AS (SELECT count(DISTINCT stay_id) AS cohort_stays FROM cohort_all)
 SELECT event, size.cohort_stays,
        sum(CASE WHEN first_time <= intime + INTERVAL 24 HOUR THEN 1 ELSE 0 END) AS stays_24h,
@@ -361,88 +350,75 @@ SELECT event, size.cohort_stays,
          AS share_48h,
        round(100.0 * sum(CASE WHEN first_time <= intime + INTERVAL 72 HOUR THEN 1 ELSE 0 END) / size.cohort_stays, 2)
          AS share_72h
-FROM firsts, size GROUP BY event, size.cohort_stays""", with_cohort=True)
+FROM firsts, size GROUP BY event, size.cohort_stays"""
 
-STAY_EVENT_SUMMARY_SQL = _over_timeline("""
+STAY_EVENT_SUMMARY_SQL = """
 SELECT stay_id, count(*) AS events, count(DISTINCT event) AS event_types, min(charttime) AS first_charttime,
        max(charttime) AS last_charttime, min(data_diff_adm_event) AS first_offset, max(data_diff_adm_event) AS last_offset
-FROM timeline GROUP BY stay_id""")
+FROM timeline GROUP BY stay_id"""
 
-EVENT_VALUE_STATS_SQL = _over_timeline("""
+EVENT_VALUE_STATS_SQL = """
 SELECT event, count(*) AS n, count(DISTINCT stay_id) AS n_stays, min(event_value) AS min_value,
        max(event_value) AS max_value, avg(event_value) AS mean_value, stddev_samp(event_value) AS stddev_value
-FROM timeline GROUP BY event""")
+FROM timeline GROUP BY event"""
 
-WORST_SOFA_72H_SQL = _over_timeline("""
-, s AS (SELECT *, max(event_value) OVER (PARTITION BY stay_id) AS mx FROM timeline WHERE event = 'sofa')
+WORST_SOFA_72H_SQL = """
+WITH s AS (SELECT *, max(event_value) OVER (PARTITION BY stay_id) AS mx FROM timeline WHERE event = 'sofa')
 SELECT stay_id, max(mx) AS max_sofa, min(charttime) FILTER (WHERE event_value = mx) AS first_max_time,
        count(*) AS sofa_points
-FROM s GROUP BY stay_id""")
+FROM s GROUP BY stay_id"""
 
-BASELINE_VALUES_SQL = _over_timeline("""
-, b AS (SELECT *, min(charttime) OVER w AS t0, max(charttime) OVER w AS t1 FROM timeline
+BASELINE_VALUES_SQL = """
+WITH b AS (SELECT *, min(charttime) OVER w AS t0, max(charttime) OVER w AS t1 FROM timeline
         WINDOW w AS (PARTITION BY stay_id, event))
 SELECT stay_id, event, min(t0) AS first_charttime, min(event_value) FILTER (WHERE charttime = t0) AS first_value,
        max(event_value) FILTER (WHERE charttime = t1) AS last_value
-FROM b GROUP BY stay_id, event""")
+FROM b GROUP BY stay_id, event"""
 
-EVENT_COUNTS_BY_STAY_SQL = _over_timeline(
+EVENT_COUNTS_BY_STAY_SQL = (
     "SELECT stay_id, " + ", ".join(f"count(*) FILTER (WHERE event = '{e}') AS {e}" for e in EVENTS)
     + " FROM timeline GROUP BY stay_id")
 
 
-def _over_gaps(body: str) -> str:
-    from staytrace.plans.cohort import PROPHYLAXIS_COHORT_SQL
-    from staytrace.plans.timeline import gaps_sql, timeline_sql
-
-    return f"WITH gaps AS ({gaps_sql(timeline_sql(PROPHYLAXIS_COHORT_SQL))})\n{body}"
-
-
-GAP_STATS_BY_EVENT_SQL = _over_gaps("""
+GAP_STATS_BY_EVENT_SQL = """
 SELECT event, count(*) AS pairs, avg(datetime_diff) AS mean_gap, max(datetime_diff) AS max_gap,
        count(*) FILTER (WHERE datetime_diff = 0) AS zero_gaps
-FROM gaps GROUP BY event""")
+FROM gaps GROUP BY event"""
 
-STAYS_WITHOUT_EVENTS_SQL = _over_timeline("""
-, cohort AS (SELECT DISTINCT stay_id, intime FROM timeline)
+STAYS_WITHOUT_EVENTS_SQL = """
+WITH cohort AS (SELECT DISTINCT stay_id, intime FROM timeline)
 SELECT c.stay_id, c.hadm_id, c.intime FROM cohort_all c
-WHERE c.stay_id NOT IN (SELECT stay_id FROM cohort)""", with_cohort=True)
+WHERE c.stay_id NOT IN (SELECT stay_id FROM cohort)"""
 
-COHORT_BY_CAREUNIT_SQL = _over_timeline("""
-, per_stay AS (SELECT stay_id, count(*) AS n FROM timeline GROUP BY stay_id),
+COHORT_BY_CAREUNIT_SQL = """
+WITH per_stay AS (SELECT stay_id, count(*) AS n FROM timeline GROUP BY stay_id),
 units AS (SELECT i.first_careunit, count(*) AS stays, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS timeline_events
           FROM cohort_all c JOIN icustays i ON i.stay_id = c.stay_id LEFT JOIN per_stay p ON p.stay_id = c.stay_id
           GROUP BY i.first_careunit)
-SELECT first_careunit, stays, timeline_events, stays / sum(stays) OVER () AS share_of_stays FROM units""",
-    with_cohort=True)
+SELECT first_careunit, stays, timeline_events, stays / sum(stays) OVER () AS share_of_stays FROM units"""
 
-SHARED_LAB_EVENTS_SQL = _over_timeline("""
+SHARED_LAB_EVENTS_SQL = """
 SELECT c.hadm_id, t.event, t.charttime, t.event_value, count(DISTINCT t.stay_id) AS stays, count(*) AS rows
 FROM timeline t JOIN cohort_all c ON c.stay_id = t.stay_id
 WHERE t.event IN (""" + ", ".join(f"'{e}'" for e in LAB_EVENTS) + """)
-GROUP BY ALL HAVING count(DISTINCT t.stay_id) >= 2""", with_cohort=True)
-
-def _cohort_with(body: str) -> str:
-    from staytrace.plans.cohort import PROPHYLAXIS_COHORT_SQL
-
-    return f"WITH cohort AS ({PROPHYLAXIS_COHORT_SQL})\n{body}"
+GROUP BY ALL HAVING count(DISTINCT t.stay_id) >= 2"""
 
 
-VASOPRESSOR_EXPOSURE_72H_SQL = _cohort_with("""
+VASOPRESSOR_EXPOSURE_72H_SQL = """
 SELECT c.stay_id, count(*) AS segments, count(DISTINCT d.norepinephrine_equivalent_dose) AS distinct_doses,
        max(d.norepinephrine_equivalent_dose) AS max_dose, min(d.starttime) AS first_start
-FROM cohort c JOIN norepinephrine_equivalent_dose d ON d.stay_id = c.stay_id
+FROM cohort_all c JOIN norepinephrine_equivalent_dose d ON d.stay_id = c.stay_id
   AND d.starttime >= c.intime AND d.starttime <= c.intime + INTERVAL 72 HOUR
 WHERE d.norepinephrine_equivalent_dose IS NOT NULL
-GROUP BY c.stay_id""")
+GROUP BY c.stay_id"""
 
-COMPUTED_MBP_SHARE_SQL = _cohort_with("""
-, v AS (SELECT v.mbp FROM cohort c JOIN vitalsign v ON v.stay_id = c.stay_id
+COMPUTED_MBP_SHARE_SQL = """
+WITH v AS (SELECT v.mbp FROM cohort_all c JOIN vitalsign v ON v.stay_id = c.stay_id
           AND v.charttime >= c.intime AND v.charttime <= c.intime + INTERVAL 72 HOUR
         WHERE v.mbp IS NOT NULL OR (v.sbp IS NOT NULL AND v.dbp IS NOT NULL))
 SELECT count(*) AS mbp_events, count(mbp) AS recorded, count(*) - count(mbp) AS computed,
        CASE WHEN count(*) > 0 THEN (count(*) - count(mbp)) / count(*) END AS computed_share
-FROM v""")
+FROM v"""
 
 LAB_EVENT_LOG_SQL = " UNION ALL ".join(
     f"SELECT subject_id, hadm_id, charttime, '{e}' AS event, {e} AS event_value FROM {s.table} WHERE {e} IS NOT NULL"

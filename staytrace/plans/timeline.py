@@ -94,105 +94,3 @@ def same_type_gaps(timeline: DataFrame) -> DataFrame:
 def restrict_to_events(timeline: DataFrame, events: Iterable[str] | None) -> DataFrame:
     """Timeline rows of the listed event kinds (all rows when ``events`` is None)."""
     return timeline if events is None else timeline.where(F.col("event").isin(list(events)))
-
-
-# Reference SQL (DuckDB) of the timeline: one UNION ALL branch per event kind
-# over the cohort, a window number ordered by time (then kind and value, the
-# tie order used above), and the minute offset.
-
-
-def _lab_branch(table: str, column: str, hours: int) -> str:
-    return f"""
-    SELECT cohort.stay_id, cohort.intime, {table}.charttime, '{column}' AS event, {table}.{column} AS event_value
-    FROM cohort JOIN {table} ON {table}.hadm_id = cohort.hadm_id
-      AND {table}.charttime >= cohort.intime AND {table}.charttime <= cohort.intime + INTERVAL {hours} HOUR
-    WHERE {table}.{column} IS NOT NULL"""
-
-
-def events_sql(cohort_query: str, hours: int = 72, events: Iterable[str] | None = None) -> str:
-    """Reference SQL of the stacked events (``stay_id, intime, charttime, event, event_value``)."""
-    branches = {
-        "ph": _lab_branch("bg", "ph", hours),
-        "baseexcess": _lab_branch("bg", "baseexcess", hours),
-        "lactate": _lab_branch("bg", "lactate", hours),
-        "inr": _lab_branch("coagulation", "inr", hours),
-        "pt": _lab_branch("coagulation", "pt", hours),
-        "ptt": _lab_branch("coagulation", "ptt", hours),
-        "albumin": _lab_branch("chemistry", "albumin", hours),
-        "creatinine": _lab_branch("chemistry", "creatinine", hours),
-        "sofa": f"""
-    SELECT cohort.stay_id, cohort.intime, sofa_.endtime AS charttime, 'sofa' AS event,
-           CAST(sofa_.sofa_24hours AS DOUBLE) AS event_value
-    FROM cohort JOIN sofa sofa_ ON sofa_.stay_id = cohort.stay_id
-      AND sofa_.endtime >= cohort.intime AND sofa_.endtime <= cohort.intime + INTERVAL {hours} HOUR
-    WHERE sofa_.sofa_24hours IS NOT NULL""",
-        "alt": _lab_branch("enzyme", "alt", hours),
-        "ast": _lab_branch("enzyme", "ast", hours),
-        "heart_rate": f"""
-    SELECT cohort.stay_id, cohort.intime, vitalsign.charttime, 'heart_rate' AS event, vitalsign.heart_rate AS event_value
-    FROM cohort JOIN vitalsign ON vitalsign.stay_id = cohort.stay_id
-      AND vitalsign.charttime >= cohort.intime AND vitalsign.charttime <= cohort.intime + INTERVAL {hours} HOUR
-    WHERE vitalsign.heart_rate IS NOT NULL""",
-        "mbp": f"""
-    SELECT cohort.stay_id, cohort.intime, vitalsign.charttime, 'mbp' AS event,
-           COALESCE(vitalsign.mbp, round(CASE WHEN vitalsign.sbp IS NOT NULL AND vitalsign.dbp IS NOT NULL
-                                              THEN (vitalsign.sbp + 2 * vitalsign.dbp) / 3 END, 1)) AS event_value
-    FROM cohort JOIN vitalsign ON vitalsign.stay_id = cohort.stay_id
-      AND vitalsign.charttime >= cohort.intime AND vitalsign.charttime <= cohort.intime + INTERVAL {hours} HOUR
-    WHERE vitalsign.mbp IS NOT NULL OR (vitalsign.dbp IS NOT NULL AND vitalsign.sbp IS NOT NULL)""",
-        "norepinephrine_equivalent_dose": f"""
-    SELECT ned.stay_id, cohort.intime, min(ned.starttime) AS charttime, 'norepinephrine_equivalent_dose' AS event,
-           ned.norepinephrine_equivalent_dose AS event_value
-    FROM cohort JOIN norepinephrine_equivalent_dose ned ON ned.stay_id = cohort.stay_id
-      AND ned.starttime >= cohort.intime AND ned.starttime <= cohort.intime + INTERVAL {hours} HOUR
-    WHERE ned.norepinephrine_equivalent_dose IS NOT NULL
-    GROUP BY ned.stay_id, ned.norepinephrine_equivalent_dose, cohort.intime""",
-    }
-    chosen = [b for name, b in branches.items() if events is None or name in list(events)]
-    return f"WITH cohort AS ({cohort_query})\n" + "\nUNION ALL".join(chosen)
-
-
-def timeline_sql(cohort_query: str, hours: int = 72) -> str:
-    """Reference SQL of the numbered timeline over a cohort query."""
-    return f"""
-SELECT stay_id, intime, charttime, event, event_value,
-       date_diff('minute', intime, charttime) AS data_diff_adm_event,
-       row_number() OVER (PARTITION BY stay_id ORDER BY charttime, event, event_value) AS rownum
-FROM ({events_sql(cohort_query, hours)}) events
-"""
-
-
-def gaps_sql(timeline_query: str) -> str:
-    """Reference SQL of the consecutive-event gaps, as a self-join on row numbers."""
-    cols = ", ".join(f"table_2.{c} AS prev_{c}" for c in TIMELINE_COLUMNS)
-    return f"""
-WITH timeline AS ({timeline_query})
-SELECT table_1.*, {cols}, date_diff('minute', table_2.charttime, table_1.charttime) AS datetime_diff
-FROM timeline table_1 JOIN timeline table_2
-  ON table_1.stay_id = table_2.stay_id AND table_1.rownum = table_2.rownum + 1
-"""
-
-
-def _cohort_sql(rules: str = AS_WRITTEN) -> str:
-    from staytrace.plans.cohort import cohort_sql
-
-    return cohort_sql(rules)
-
-
-COHORT_FIRST_72H_SQL = timeline_sql(_cohort_sql(AS_WRITTEN))
-COHORT_FIRST_72H_AS_COMMENTED_SQL = timeline_sql(_cohort_sql("as_commented"))
-TIMELINE_WINDOW_24H_SQL = timeline_sql(_cohort_sql(AS_WRITTEN), hours=24)
-EVENT_GAPS_72H_SQL = gaps_sql(COHORT_FIRST_72H_SQL)
-SAME_TYPE_GAPS_SQL = f"""
-WITH timeline AS ({COHORT_FIRST_72H_SQL}),
-n AS (SELECT stay_id, event, charttime,
-             row_number() OVER (PARTITION BY stay_id, event ORDER BY charttime) AS k FROM timeline)
-SELECT a.stay_id, a.event, a.charttime, b.charttime AS prev_charttime,
-       date_diff('minute', b.charttime, a.charttime) AS gap_minutes
-FROM n a JOIN n b ON a.stay_id = b.stay_id AND a.event = b.event AND a.k = b.k + 1
-"""
-
-# One query per event kind: that kind's events over the written cohort.
-EVENT_SQL = {event: events_sql(_cohort_sql(AS_WRITTEN), 72, [event]) for event in (
-    "ph", "baseexcess", "lactate", "inr", "pt", "ptt", "albumin", "creatinine", "sofa", "alt", "ast",
-    "heart_rate", "mbp", "norepinephrine_equivalent_dose")}

@@ -35,7 +35,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         df = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).dropna(
+        "all", subset=[f.name for f in schema.fields if f.name != BUCKET])
 
 
 def _stage(df: DataFrame) -> DataFrame:
@@ -90,14 +91,10 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str], buckets: int,
         merged = combine(both.drop(BUCKET))
         merged = merged.select(*cols).withColumn(BUCKET, bucket_of(key, buckets))
     merged = _stage(merged)
-    emptied = touched.join(merged.select(BUCKET).distinct(), BUCKET, "left_anti").limit(1).count() > 0
-    if emptied:
-        # A bucket lost all its rows; dynamic overwrite cannot clear an empty
-        # partition, so the table is rewritten whole.
-        untouched = read_or_empty(spark, path, schema).join(touched, BUCKET, "left_anti")
-        whole = _stage(untouched.unionByName(merged))
-        whole.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
+    # Dynamic overwrite leaves partitions without new rows as they were, so a bucket that lost
+    # all its rows gets a row of nulls, which readers skip.
+    emptied = touched.join(merged.select(BUCKET).distinct(), BUCKET, "left_anti")
+    merged = merged.unionByName(emptied, allowMissingColumns=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 

@@ -62,5 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, source: str, name: str) -> str:
-    """Checkpoint location of the streaming query ``name`` over ``source``."""
-    return posixpath.join(checkpoint_root(spark), "streams", dataset_slug(source), name)
+    """Checkpoint location of the streaming query ``name`` over ``source``.
+
+    It lies beside the query's target table and is the same in every session, so a
+    restarted stream goes on where it stopped.
+    """
+    return posixpath.join(output_root(spark, source), "_stream_checkpoints", name)
