@@ -3,7 +3,7 @@
 Only whether two suffixes agree in their first bytes matters, so they are ordered through
 that depth and no further, most significant digit first:
 
-1. The first digit of a window is its lowest 40-byte hash, which equal windows share at the
+1. The first digit of a window is its lowest 30-byte hash, which equal windows share at the
    same place.  All windows with the same lowest position move as one entry, and entries
    alone with their digit hold no repeats and drop out.
 2. Entries of very frequent digits get a second one, the bytes beside the first.
@@ -26,7 +26,7 @@ from staytrace.llm.words import _BYTE, blocks, mix, powers, utf8
 from staytrace.sources.sinks import materialize
 
 PASSAGE_BYTES = 100
-DIGIT_BYTES = 40
+DIGIT_BYTES = 30
 FREQUENT = 10_000
 
 
@@ -50,7 +50,11 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _entries(depth: int):
-    """Per text, its entries: digit, position of the digit, and first and last window start."""
+    """Per text, its entries: a digit and where it is.
+
+    A spot is one number: the digit's position, how far before it the first window starts,
+    and how many more windows follow, the last two in 12 bits each.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(2))
@@ -73,9 +77,9 @@ def _entries(depth: int):
                 rows, at = text[new], bounds[text[new]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a).take(pa.array(rows)), batch.column(1).slice(a, b - a).take(pa.array(rows)),
-                     pa.array(grams[place[new]].view(np.int64)), pa.array((place[new] - at).astype(np.int32)),
-                     pa.array((starts[new] - at).astype(np.int32)), pa.array((starts[last] - at).astype(np.int32))],
-                    ["id", "sum", "digit", "place", "low", "high"])
+                     pa.array(grams[place[new]].view(np.int64)),
+                     pa.array(((place[new] - at) << 24) + ((place[new] - starts[new]) << 12) + starts[last] - starts[new])],
+                    ["id", "sum", "digit", "spot"])
     return run
 
 
@@ -89,7 +93,9 @@ def _contexts(depth: int):
             for id_, sum_, text, entries in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = text.encode()
                 for e in entries:
-                    digit, place, low, high = e["digit"], e["place"], e["low"], e["high"]
+                    digit, place = e["digit"], e["spot"] >> 24
+                    low = place - (e["spot"] >> 12 & 4095)
+                    high = low + (e["spot"] & 4095)
                     parts = [(digit, low, high)]
                     if e["n"] > FREQUENT:
                         middle = place - reach
@@ -191,8 +197,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ranges, merged where they touch, and the remaining bytes, which may begin or end inside
     a character.  Null texts are empty.  Rows that repeat id and text are one document, a
     missing id counts as smallest, and ids repeated with other texts go by a hash of the text.
-    The columns named in ``carry`` follow ``doc_id``; others are ignored.  ``depth`` must be 80
-    or more.
+    The columns named in ``carry`` follow ``doc_id``; others are ignored.  ``depth`` must be 60
+    to 4000.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), *carry, F.col(text_column).cast("string").alias("text")).withColumns({
         "id": F.coalesce("doc_id", F.lit(-(1 << 63))), "sum": F.xxhash64("text")})
@@ -201,9 +207,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .where("id > first").select("id", "sum", F.lit(True).alias("copy")).distinct())
     digits = Window.partitionBy("digit")
     entries = (docs.select("id", "sum", "text").mapInArrow(
-        _entries(depth), "id long, sum long, digit long, place int, low int, high int")
+        _entries(depth), "id long, sum long, digit long, spot long")
         .withColumn("n", F.count("*").over(digits)).where("n > 1").join(copies, ["id", "sum"], "left_anti")
-        .groupBy("id", "sum").agg(F.collect_list(F.struct("digit", "place", "low", "high", "n")).alias("entries")))
+        .groupBy("id", "sum").agg(F.collect_list(F.struct("digit", "spot", "n")).alias("entries")))
     contexts = (docs.join(entries, ["id", "sum"]).select("id", "sum", "text", "entries")
                 .mapInArrow(_contexts(depth), "key long, id long, sum long, place int, start int, raw binary"))
     ranges = materialize(contexts.repartition("key").sortWithinPartitions("key", "id", "sum", "place", "start")
