@@ -165,10 +165,14 @@ def _visits(nodes: DataFrame) -> DataFrame:
     # Common tokens are looked up only by nodes made mostly of them, and only in their groups.
     looked_up = (marked.select("node", "k", "own", "own_members", "n_common", "usual", F.explode("tokens").alias("t"))
                  .select("*", "t.token", "t.common").drop("t").where("common is null or usual"))
-    matrix = cells.join(looked_up.select(F.col("own").alias("grp"), "token").distinct(), ["grp", "token"])
+    asking = marked.where("usual").select(F.col("own").alias("grp"), F.lit(True).alias("asks")).distinct()
+    matrix = (cells.join(looked_up.select(F.col("own").alias("grp"), "token").distinct(), ["grp", "token"])
+              .join(asking, "grp", "left"))
     needed = F.when(F.col("usual"), F.expr("k / 2")).otherwise(F.greatest(F.lit(1), F.expr("k / 2 - n_common")))
     found = (looked_up.withColumn("needed", needed).join(matrix, "token")
              .where("grp <> own or (apart and holders > 1)")
+             # Smaller groups are looked at only where their members may miss this one from below.
+             .where("(members, grp) >= (own_members, own) or (asks and not usual)")
              .groupBy("node", "grp").agg(
                  F.count("*").alias("hits"), F.first("needed").alias("needed"), F.first("own").alias("own"),
                  F.first("own_members").alias("own_members"), F.first("members").alias("members"))
