@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from tokenizers import Tokenizer, decoders, models, normalizers
 MARK = "▁"
 SEGMENT = re.compile(f"{MARK}+[^{MARK}]*")
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_SEGMENTS = 400_000
+KEPT_SEGMENTS = 150_000
+BATCH_SEGMENTS = 5_000
 _NORMAL, _UNIGRAM = 1, 1
 
 
@@ -65,10 +67,14 @@ class Codec:
         self.disagreements = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        ours = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        theirs = self.check.encode(texts)
-        self.disagreements += sum(a != b for a, b in zip(ours, theirs))
-        return theirs
+        found = []
+        for start in range(0, len(texts), BATCH_SEGMENTS):
+            part = texts[start:start + BATCH_SEGMENTS]
+            ours = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            theirs = self.check.encode(part)
+            self.disagreements += sum(a != b for a, b in zip(ours, theirs))
+            found += theirs
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.splits:
@@ -87,6 +93,12 @@ class Codec:
         return b"".join([self.bytes_of[i] for i in ids.tolist()]).decode(errors="replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> Codec:
+    """The codec of a Python worker, which the tasks that run in it one after another share."""
+    return Codec(model)
+
+
 def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, ids, n_tokens, restored, disagreements`` of every row.
 
@@ -99,7 +111,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model.value)
+        codec = _codec(model.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
