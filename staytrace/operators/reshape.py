@@ -1,4 +1,4 @@
-"""Wide-to-long reshaping and stacking of event frames."""
+"""Wide-to-long reshaping, stacking and lookups of event frames."""
 
 from __future__ import annotations
 
@@ -23,3 +23,16 @@ def unpivot_present(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
 def union_events(frames: Iterable[DataFrame]) -> DataFrame:
     """``UNION ALL`` by column name; duplicates are kept."""
     return reduce(DataFrame.unionByName, list(frames))
+
+
+def join_present(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` in which rows without a key spread over all tasks.
+
+    A plain left join sends every NULL key to one task.  Here a second join column
+    holds a hash of the row where the key is NULL, and 0 elsewhere.
+    """
+    spread = "_spread"
+    # A computed 0: the optimizer would drop a constant from the join keys.
+    zero = F.pmod(F.xxhash64(key), F.lit(1))
+    left = df.withColumn(spread, F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(zero))
+    return left.join(lookup.withColumn(spread, zero), [key, spread], "left").drop(spread)

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from staytrace.functions.text import contains_ci, startswith_ci
 from staytrace.functions.time import add_hours, subtract_hours
 from staytrace.operators.intervals import join_after_anchor
+from staytrace.operators.reshape import join_present
 
 AS_WRITTEN = "as_written"
 AS_COMMENTED = "as_commented"
@@ -99,7 +100,7 @@ def medication_pairs(stays: DataFrame, emar: DataFrame, pharmacy: DataFrame,
     records = (emar.select("hadm_id", "pharmacy_id", "scheduletime", "medication", "event_txt")
                .where(F.col("hadm_id").isNotNull() & _relevant_medication(F.col("medication"), r)))
     orders = pharmacy.select("pharmacy_id", "route", F.lit(True).alias("has_order"))
-    with_orders = records.join(orders, "pharmacy_id", "left")
+    with_orders = join_present(records, orders, "pharmacy_id")
     return anchors(stays).join(with_orders, "hadm_id", "inner")
 
 
@@ -184,11 +185,18 @@ def include_prophylaxis(stays: DataFrame, emar: DataFrame, pharmacy: DataFrame,
             .select("stay_id", "hadm_id", "intime"))
 
 
-def exclude_warfarin(stays: DataFrame, emar: DataFrame, pharmacy: DataFrame, rules: str = AS_WRITTEN,
+def exclude_warfarin(stays: DataFrame, emar: DataFrame, rules: str = AS_WRITTEN,
                      r: ProphylaxisRules = DEFAULT_RULES) -> DataFrame:
-    """Stays removed by the warfarin rule of the reading, included or not."""
-    flag = f"warfarin_{_check_reading(rules)}"
-    return medication_flags(stays, emar, pharmacy, r).where(F.col(flag)).select("stay_id")
+    """Stays removed by the warfarin rule of the reading, included or not.
+
+    The rule looks at no route, so medication orders aren't read.
+    """
+    hit = rule_predicates(r)[f"warfarin_{_check_reading(rules)}"]
+    med = F.col("medication")
+    records = (emar.select("hadm_id", "scheduletime", "medication", "event_txt")
+               .where(F.col("hadm_id").isNotNull() & (startswith_ci(med, r.warfarin) | startswith_ci(med, r.coumadin))))
+    return (anchors(stays).join(records, "hadm_id").where(hit)
+            .select("hadm_id", "stay_id", "intime").distinct().select("stay_id"))
 
 
 def exclude_prior_heparin(stays: DataFrame, emar: DataFrame, pharmacy: DataFrame, rules: str = AS_WRITTEN,
@@ -297,7 +305,7 @@ def heparin_route_profile(emar: DataFrame, pharmacy: DataFrame, r: ProphylaxisRu
     records = emar.where((F.col("event_txt") == F.lit(r.administered))
                          & contains_ci(F.col("medication"), r.heparin)).select("hadm_id", "pharmacy_id")
     orders = pharmacy.select("pharmacy_id", "route", F.lit(True).alias("has_order"))
-    joined = records.join(orders, "pharmacy_id", "left")
+    joined = join_present(records, orders, "pharmacy_id")
     return joined.groupBy("route", F.col("has_order").isNull().alias("is_missing_order")).agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.count_distinct("hadm_id").cast("long").alias("admissions"),

@@ -106,7 +106,7 @@ def prophylaxis_inclusion(spark: SparkSession, source: str) -> DataFrame:
 def warfarin_exclusion(spark: SparkSession, source: str) -> DataFrame:
     """Stays the warfarin rule removes as the original predicate parses."""
     t = _tables(spark, source)
-    return C.exclude_warfarin(t["icustays"], t["emar"], t["pharmacy"], C.AS_WRITTEN)
+    return C.exclude_warfarin(t["icustays"], t["emar"], C.AS_WRITTEN)
 
 
 def prior_heparin_exclusion(spark: SparkSession, source: str) -> DataFrame:
@@ -367,7 +367,7 @@ def validated_stays(spark: SparkSession, source: str) -> DataFrame:
     checked = materialize(Q.stay_checks(stays))
     rejected = Q.rejected_stays(checked)
     rejected.write.mode("overwrite").parquet(output_path(spark, source, "icustays_quarantine"))
-    if rejected.where(F.col("reason") == "duplicate_stay_id").limit(1).count() > 0:
+    if Q.has_repeated_stays(checked):
         raise Q.DataQualityError("icustays.stay_id is repeated; see the quarantine table")
     return Q.valid_stays(checked)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.functions.time import minutes_between
+from staytrace.operators.reshape import join_present
 
 
 class DataQualityError(RuntimeError):
@@ -47,6 +48,12 @@ def stay_checks(stays: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).select(*stays.columns, "reason")
 
 
+def has_repeated_stays(checked: DataFrame) -> bool:
+    """Whether any ``stay_id`` of :func:`stay_checks` is repeated, whatever reason its rows got."""
+    counts = checked.where(F.col("stay_id").isNotNull()).groupBy("stay_id").agg(F.count(F.lit(1)).alias("_n"))
+    return not counts.where(F.col("_n") > 1).isEmpty()
+
+
 def valid_stays(checked: DataFrame) -> DataFrame:
     """Rows of :func:`stay_checks` that pass, with the input columns only."""
     return checked.where(F.col("reason").isNull()).drop("reason")
@@ -73,8 +80,8 @@ def emar_unusable_rows(emar: DataFrame, pharmacy: DataFrame) -> DataFrame:
     ``no_admission``, ``no_schedule``, ``no_medication``, ``no_order`` or
     ``missing_order`` (the order id names no pharmacy row)."""
     orders = pharmacy.select("pharmacy_id", F.lit(True).alias("_order_found"))
-    joined = emar.select("emar_id", "hadm_id", "scheduletime", "medication", "pharmacy_id").join(
-        orders, "pharmacy_id", "left")
+    joined = join_present(emar.select("emar_id", "hadm_id", "scheduletime", "medication", "pharmacy_id"),
+                          orders, "pharmacy_id")
     reason = _first_reason([
         ("no_admission", F.col("hadm_id").isNull()),
         ("no_schedule", F.col("scheduletime").isNull()),
@@ -125,13 +132,16 @@ STAY_KEYED = ("sofa", "vitalsign", "norepinephrine_equivalent_dose")
 
 
 def orphan_rows(df: DataFrame, key: str, known: DataFrame, source: str) -> DataFrame:
-    """Rows, orphans (NULL key or key not in ``known``) and NULL keys of one table."""
+    """Rows, orphans (NULL key or key not in ``known``) and NULL keys of one table.
+
+    Rows are counted per key before the join, so a key with many rows joins as one.
+    """
     keys = known.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
-    joined = df.select(key).join(keys, key, "left")
+    joined = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(keys, key, "left")
     return joined.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.sum(F.when(F.col("_known").isNull(), 1).otherwise(0)).cast("long").alias("orphans"),
-        F.sum(F.when(F.col(key).isNull(), 1).otherwise(0)).cast("long").alias("null_key"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("orphans"),
+        F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_key"),
     ).select(F.lit(source).alias("source"), "rows", F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"),
              F.coalesce("null_key", F.lit(0)).cast("long").alias("null_key"))
 

@@ -197,7 +197,7 @@ def approx_gap_quantiles(gaps: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def stays_without_events(cohort: DataFrame, timeline: DataFrame) -> DataFrame:
     """Cohort stays with no timeline row."""
-    return cohort.join(timeline.select("stay_id"), "stay_id", "left_anti")
+    return cohort.join(timeline.select("stay_id").distinct(), "stay_id", "left_anti")
 
 
 def cohort_by_careunit(cohort: DataFrame, stays: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -287,13 +287,13 @@ def approx_distinct_stays_per_event(tables, rsd: float = 0.01) -> DataFrame:
         long = rows.unpivot([spec.key], list(spec.events()), "event", "event_value").where(
             F.col("event_value").isNotNull()).select(spec.key, "event")
         if spec.key == "hadm_id":
-            # Only which admissions have a kind matters, so labs shrink to distinct
+            # Only which keys have a kind matters, so labs shrink to distinct
             # (admission, kind) pairs (aggregated map-side) before they fan out
             # to the stays of each admission.
             long = (long.distinct().join(stays.where(F.col("hadm_id").isNotNull()), "hadm_id")
                     .select("stay_id", "event"))
         else:
-            long = long.join(stays.select("stay_id"), "stay_id", "left_semi")
+            long = long.distinct().join(stays.select("stay_id"), "stay_id", "left_semi")
         frames.append(long.select("stay_id", "event"))
     out = frames[0]
     for f in frames[1:]:

@@ -81,7 +81,7 @@ def test_inr_rule_cases(case_tables, rules, column):
 
 def test_exclusion_lists_ignore_inclusion(case_tables):
     t = case_tables
-    warf = {r.stay_id for r in C.exclude_warfarin(t["icustays"], t["emar"], t["pharmacy"]).collect()}
+    warf = {r.stay_id for r in C.exclude_warfarin(t["icustays"], t["emar"]).collect()}
     hep = {r.stay_id for r in C.exclude_prior_heparin(t["icustays"], t["emar"], t["pharmacy"]).collect()}
     assert warf == {11, 13}
     assert hep == {16, 19}

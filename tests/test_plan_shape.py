@@ -5,6 +5,7 @@ import re
 
 from staytrace.plans import cohort as C
 from staytrace.plans import events as EV
+from staytrace.plans import jobs
 from staytrace.plans import timeline as TL
 from staytrace.sources.tables import Tables
 from tests.conftest import data_dir
@@ -32,3 +33,8 @@ def test_cohort_scans_emar_once(spark, capsys):
     plan = _plan(C.build_cohort(t), capsys)
     assert plan.count("emar.parquet]") == 1
     assert "IsNotNull(hadm_id)" in plan
+
+
+def test_warfarin_rule_reads_no_orders(spark, capsys):
+    plan = _plan(jobs.warfarin_exclusion(spark, data_dir("sf0.001")), capsys)
+    assert "emar.parquet]" in plan and "pharmacy.parquet]" not in plan

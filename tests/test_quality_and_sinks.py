@@ -1,14 +1,19 @@
 """Data-quality checks on hand-built rows, and round trips through the sinks."""
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from staytrace.operators import join_present
+from staytrace.plans import jobs
 from staytrace.plans import quality as Q
 from staytrace.plans.reports import event_frequency
 from staytrace.sources.sinks import read_csv, read_table, replace_table, write_csv_report, write_csv_table
 from staytrace.sources.tables import TIMELINE_SCHEMA
-from tests.conftest import frame
+from staytrace.sources.workspace import output_path
+from tests.conftest import frame, tables
 
 T0 = dt.datetime(2150, 1, 1, 8)
 
@@ -89,3 +94,32 @@ def test_csv_round_trips(spark, tmp_path):
     lines = "".join(open(f).read() for f in sorted((tmp_path / "report_csv").glob("part-*.csv"))).splitlines()
     assert lines[0] == "event,number_of_cases,total_count,percent"
     assert lines[1:] == ["mbp,1,3,33.33", "ph,1,3,33.33", "sofa,1,3,33.33"]
+
+
+def test_repeated_stay_fails_whatever_else_is_wrong(spark, tmp_path):
+    folder = str(tmp_path)
+    frame(spark, "icustays", [{"stay_id": 1, "hadm_id": 10, "intime": T0}, {"stay_id": 2, "hadm_id": None, "intime": T0},
+                              {"stay_id": 2, "hadm_id": None, "intime": T0}]).write.parquet(f"{folder}/icustays.parquet")
+    with pytest.raises(Q.DataQualityError):
+        jobs.validated_stays(spark, folder)
+    quarantine = spark.read.parquet(output_path(spark, folder, "icustays_quarantine"))
+    assert [r.reason for r in quarantine.collect()] == ["null_hadm_id"] * 2
+
+
+def test_orphans_with_one_dominant_stay_and_many_missing_keys(spark):
+    t = tables(spark, icustays=[{"stay_id": 1, "hadm_id": 10, "intime": T0}],
+               vitalsign=[{"stay_id": 1}] * 500 + [{"stay_id": 7}] * 3 + [{}] * 40, bg=[{}] * 20 + [{"hadm_id": 10}])
+    got = {r.source: (r.rows, r.orphans, r.null_key) for r in Q.orphan_measurements(t).collect()}
+    assert got["vitalsign"] == (543, 43, 40)
+    assert got["bg"] == (21, 20, 20)
+    assert got["sofa"] == (0, 0, 0)
+
+
+def test_rows_without_a_key_join_apart(spark, capsys):
+    rows = spark.createDataFrame([(None, i) for i in range(50)] + [(1, 1), (1, 1), (2, 5)], "k long, v long")
+    lookup = spark.createDataFrame([(1, "one"), (None, "none")], "k long, name string").hint("merge")
+    joined = join_present(rows, lookup, "k")
+    assert Counter(map(tuple, joined.collect())) == Counter(
+        [(None, i, None) for i in range(50)] + [(1, 1, "one")] * 2 + [(2, 5, None)])
+    joined.explain()
+    assert "hashpartitioning(k#" in (plan := capsys.readouterr().out) and ", _spread#" in plan
