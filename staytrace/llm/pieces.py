@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer, decoders, models, normalizers
 MARK = "▁"
 SEGMENT = re.compile(f"{MARK}+[^{MARK}]*")
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_SEGMENTS = 150_000
+KEPT_SEGMENTS = 250_000
 BATCH_SEGMENTS = 5_000
 _NORMAL, _UNIGRAM = 1, 1
 
@@ -63,7 +64,7 @@ class Codec:
         self.splits = (spec.add_dummy_prefix and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap
                        and not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in proto.pieces))
         self.bytes_of = [bytes([int(p.piece[3:-1], 16)]) if p.type == 6 else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
-        self.segments: dict[str, np.ndarray] = {}
+        self.segments: dict[str, bytes] = {}
         self.disagreements = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -83,11 +84,11 @@ class Codec:
             self.segments = {}
         parts = [SEGMENT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         new = list({s for own in parts for s in own if s not in self.segments})
-        self.segments.update(zip(new, (np.array(ids, np.int32) for ids in self._encode([s[1:].replace(MARK, " ") or "" for s in new]))))
+        self.segments.update(zip(new, (array("i", ids).tobytes() for ids in self._encode([s[1:].replace(MARK, " ") or "" for s in new]))))
         # A lone marker is a text of one space, which the library encodes as two with the prefix.
         if MARK in self.segments:
-            self.segments[MARK] = np.array([self.check.piece_to_id(MARK)], np.int32)
-        return [np.concatenate([self.segments[s] for s in own]) if own else np.empty(0, np.int32) for own in parts]
+            self.segments[MARK] = array("i", [self.check.piece_to_id(MARK)]).tobytes()
+        return [np.frombuffer(b"".join([self.segments[s] for s in own]), np.int32) for own in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join([self.bytes_of[i] for i in ids.tolist()]).decode(errors="replace")[1:]
