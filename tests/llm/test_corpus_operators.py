@@ -150,6 +150,18 @@ def test_benchmark_items(spark):
     assert (got[0, 7].score, got[0, 7].first_word, got[0, 7].last_word) == (1.0, 200, 239)
 
 
+def test_benchmark_items_with_many_edits(spark):
+    items = [prose(60 + i, 40) for i in range(6)]
+    longer = " ".join(w + " added" * (i % 2) for i, w in enumerate(items[3].split()))
+    copies = [edited(items[0], 4), edited(items[1], 5), edited(items[2], 6), longer, items[4] + " " + edited(items[4], 5), edited(items[5], 3)]
+    docs = spark.createDataFrame([(i, prose(20 + i, 100) + " " + c + " " + prose(40 + i, 100)) for i, c in enumerate(copies)],
+                                 "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.score) for r in found.collect())
+    # Forty words less two for each change but a last one, or less one for each word added inside.
+    assert got == [(0, 0, 100, 21 / 40), (1, 1, 100, 25 / 40), (2, 2, 100, 28 / 40), (3, 3, 100, 21 / 40), (4, 4, 100, 1.0), (4, 4, 140, 25 / 40)]
+
+
 def test_shards_fit(docs, rows):
     got = shards.assign_shards(docs, shard_bytes=3000).collect()
     sizes = {}
