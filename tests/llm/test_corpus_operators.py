@@ -140,6 +140,16 @@ def test_quality_keeps_clean_prose(spark):
     assert kept == set(range(60))
 
 
+def test_quality_keeps_texts_that_fail_one_rule(spark):
+    clean = [prose(i, 200) for i in range(60)]
+    capitals, marked = prose(70, 200).upper(), " ".join(w + "..." for w in prose(71, 200).split())
+    noise = [" ".join(w + "%%%" for w in prose(i, 200).split()) for i in range(6)]
+    loops = [prose(80 + i, 120) + " " + " ".join(w for w in prose(90 + i, 10).split() for _ in range(8)) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate([*clean, capitals, marked, *noise, *loops])), "doc_id long, text string")
+    kept = {r.doc_id for r in quality.judge_quality(docs).where("kept").collect()}
+    assert kept == set(range(62))
+
+
 def test_benchmark_items(spark):
     item = prose(3, 40)
     docs = spark.createDataFrame([(0, prose(4, 200) + " " + item.upper() + " " + prose(5, 50)), (1, "x " + edited(item, 8)), (2, prose(6, 400)), (3, None)],
