@@ -31,10 +31,8 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document stays, with what is left of its text; half a character at a cut goes too."""
-    cut = repeated_passages.remove_repeats(docs, carry=("lang", "source"))
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.size("spans") > 0, F.regexp_replace(text, "\ufffd", "")).otherwise(text)
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = repeated_passages.remove_repeats(docs, carry=("lang", "source"), whole_characters=True)
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

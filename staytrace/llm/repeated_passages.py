@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -168,7 +169,7 @@ def _repeats(depth: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
         rows = []
         for text, copy, ranges in zip(*(c.to_pylist() for c in batch.columns[:3])):
@@ -180,7 +181,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     spans.append([r["begin"], r["end"]])
             edges = [0, *(x for span in spans for x in span), len(raw)]
-            rows.append((len(raw), spans, b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+            parts = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            if whole_characters:
+                parts = [part.decode(errors="ignore").encode() for part in parts]
+            rows.append((len(raw), spans, b"".join(parts)))
         cut = _batch(rows, _KEPT)
         yield pa.RecordBatch.from_arrays([*batch.columns[3:], *cut.columns], [*batch.schema.names[3:], *cut.schema.names])
 
@@ -189,13 +193,14 @@ _KEPT = pa.schema([("n_bytes", pa.int64()), ("spans", pa.list_(pa.list_(pa.int32
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", depth: int = PASSAGE_BYTES,
-                   carry: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """Cut every byte under a ``depth``-byte string that also starts earlier in the corpus.
 
     Earlier means a smaller id, or a smaller position in the same text; strings are judged
     on the input.  Returns ``doc_id, n_bytes, spans, kept``, one row per input row: the removed
     ranges, merged where they touch, and the remaining bytes, which may begin or end inside
-    a character.  Null texts are empty.  Rows that repeat id and text are one document, a
+    a character; with ``whole_characters``, what is left of a character at a cut goes from
+    ``kept`` too.  Null texts are empty.  Rows that repeat id and text are one document, a
     missing id counts as smallest, and ids repeated with other texts go by a hash of the text.
     The columns named in ``carry`` follow ``doc_id``; others are ignored.  ``depth`` must be 60
     to 4000.
@@ -218,7 +223,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     marks = ranges.join(copies, ["id", "sum"], "full")
     cut = docs.join(marks, ["id", "sum"], "left").select("text", F.coalesce("copy", F.lit(False)), "ranges", "doc_id", *carry)
     schema = T.StructType([*cut.schema.fields[3:], *T.StructType.fromDDL("n_bytes long, spans array<array<int>>, kept binary").fields])
-    return cut.mapInArrow(_cut, schema)
+    return cut.mapInArrow(partial(_cut, whole_characters=whole_characters), schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from staytrace.llm import (
     archives,
     chat,
@@ -91,6 +92,16 @@ def test_repeated_passages(docs, rows):
     assert {r.component for r in got} == {"x"}
 
 
+def test_cuts_leave_other_characters_alone(spark):
+    # Made-up texts: both characters before the passage end in the same byte, so the cut begins inside one.
+    passage = prose(2, 60)
+    texts = ["é" + passage + " other", "a \ufffd b ©" + passage + "# end"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: (texts[0], len(texts[0])), 1: ("a \ufffd b # end", 11)}
+
+
 def test_empty_tables(docs):
     assert near_duplicates.similar_documents(empty(docs)).count() == 0
     assert repeated_passages.remove_repeats(empty(docs)).count() == 0
