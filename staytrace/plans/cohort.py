@@ -28,11 +28,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.functions.text import contains_ci, startswith_ci
-from staytrace.functions.time import add_hours, subtract_hours
+from staytrace.functions.time import add_hours, minutes_between, subtract_hours
 from staytrace.operators.intervals import join_after_anchor
 from staytrace.operators.reshape import join_present
 
@@ -97,13 +97,21 @@ def medication_pairs(stays: DataFrame, emar: DataFrame, pharmacy: DataFrame,
     pharmacy order is attached by a left join, so ``has_order`` tells whether
     the record's order exists.
     """
-    records = (emar.select("hadm_id", "pharmacy_id", "scheduletime", "medication", "event_txt")
+    records = (emar.select("hadm_id", "pharmacy_id", "scheduletime", "storetime", "medication", "event_txt")
                .where(F.col("hadm_id").isNotNull() & _relevant_medication(F.col("medication"), r)))
     orders = pharmacy.select("pharmacy_id", "route", F.lit(True).alias("has_order"))
     with_orders = join_present(records, orders, "pharmacy_id")
     return anchors(stays).join(with_orders, "hadm_id", "inner")
 
 
+def prophylactic(r: ProphylaxisRules = DEFAULT_RULES) -> Column:
+    """Whether a :func:`medication_pairs` row names a prophylactic drug and order,
+    whatever became of the dose."""
+    med = F.col("medication")
+    return F.col("has_order").isNotNull() & (
+        contains_ci(med, r.enoxaparin) | (contains_ci(med, r.heparin) & (F.col("route") == F.lit(r.subcutaneous))))
+
+
 def rule_predicates(r: ProphylaxisRules = DEFAULT_RULES) -> dict[str, Column]:
     """Per-record predicates of every rule, over a :func:`medication_pairs` row.
 
@@ -116,13 +124,11 @@ def rule_predicates(r: ProphylaxisRules = DEFAULT_RULES) -> dict[str, Column]:
     in_first_day = t.between(intime, add_hours(intime, r.inclusion_hours))
     in_lookback = t.between(subtract_hours(intime, r.lookback_hours), intime)
     route = F.col("route")
-    has_order = F.col("has_order").isNotNull()
     heparin_before = startswith_ci(med, r.heparin) & given & in_lookback
     warfarin = startswith_ci(med, r.warfarin)
     coumadin = startswith_ci(med, r.coumadin)
     return {
-        "included": given & in_first_day & has_order
-        & (contains_ci(med, r.enoxaparin) | (contains_ci(med, r.heparin) & (route == F.lit(r.subcutaneous)))),
+        "included": given & in_first_day & prophylactic(r),
         "warfarin_as_written": warfarin | (coumadin & given & in_lookback),
         "warfarin_as_commented": (warfarin | coumadin) & given & in_lookback,
         "heparin_as_written": heparin_before & route.isNotNull() & ~route.isin(*r.intravenous),
@@ -276,8 +282,6 @@ def first_prophylaxis_dose(tables, r: ProphylaxisRules = DEFAULT_RULES) -> DataF
     ``drug`` is ``enoxaparin`` when any qualifying record at the first time is
     enoxaparin, else ``heparin``.  ``doses_24h`` counts qualifying records.
     """
-    from staytrace.functions.time import minutes_between
-
     stays, emar, pharmacy = tables["icustays"], tables["emar"], tables["pharmacy"]
     pairs = medication_pairs(stays, emar, pharmacy, r).where(F.coalesce(rule_predicates(r)["included"], F.lit(False)))
     not_enox = F.when(contains_ci(F.col("medication"), r.enoxaparin), 0).otherwise(1)
@@ -295,6 +299,55 @@ def first_prophylaxis_dose(tables, r: ProphylaxisRules = DEFAULT_RULES) -> DataF
     )
 
 
+def membership_history(tables, r: ProphylaxisRules = DEFAULT_RULES) -> DataFrame:
+    """When each stay joined and left the written cohort as medication records were stored.
+
+    At any moment only records with ``storetime`` up to it are known.  A stay joins when its
+    first qualifying dose is known and leaves when its first exclusion is; ``removed_by`` names
+    the exclusions known at that moment (``warfarin``, ``heparin`` or ``both``).  A stay
+    excluded no later than it is included never belongs and has no row.
+    """
+    preds = rule_predicates(r)
+    known = {name: F.min(F.when(preds[flag], F.col("storetime"))).alias(name)
+             for name, flag in (("joined_at", "included"), ("_warfarin", "warfarin_as_written"),
+                                ("_heparin", "heparin_as_written"))}
+    firsts = (medication_pairs(tables["icustays"], tables["emar"], tables["pharmacy"], r)
+              .groupBy("hadm_id", "stay_id").agg(*known.values()))
+    # LEAST skips NULLs, so it is NULL only when neither exclusion is ever known.
+    history = firsts.withColumn("left_at", F.least("_warfarin", "_heparin")).where(
+        F.col("joined_at").isNotNull() & (F.col("left_at").isNull() | (F.col("joined_at") < F.col("left_at"))))
+    return history.select(
+        "stay_id", "joined_at", "left_at",
+        F.when(F.col("_warfarin") == F.col("_heparin"), "both")
+        .when(F.col("left_at") == F.col("_warfarin"), "warfarin")
+        .when(F.col("left_at") == F.col("_heparin"), "heparin").alias("removed_by"))
+
+
+def missed_doses(tables, r: ProphylaxisRules = DEFAULT_RULES) -> DataFrame:
+    """Prophylactic doses scheduled and missed during each cohort stay.
+
+    Records of one scheduled time are one dose, given if any of them was administered.
+    ``longest_gap_minutes`` is the longest time between consecutive given doses, whatever was
+    missed between them; NULL with fewer than two.  Records are folded to one row per stay and
+    scheduled time by a partial aggregate, so copies of a dose never meet in the window.
+    """
+    stays = tables["icustays"]
+    cohort = build_cohort(tables, r=r).select("stay_id")
+    ends = stays.select("stay_id", "outtime")
+    time = F.col("scheduletime")
+    doses = (medication_pairs(stays, tables["emar"], tables["pharmacy"], r)
+             .where(prophylactic(r) & (time >= F.col("intime"))).join(ends, "stay_id")
+             .where(F.col("outtime").isNull() | (time <= F.col("outtime")))
+             .groupBy("stay_id", "scheduletime")
+             .agg(F.bool_or(F.coalesce(F.col("event_txt") == F.lit(r.administered), F.lit(False))).alias("given")))
+    earlier = Window.partitionBy("stay_id").orderBy("scheduletime").rowsBetween(Window.unboundedPreceding, -1)
+    last_given = F.max(F.when(F.col("given"), time)).over(earlier)
+    counts = doses.withColumn("_last", last_given).groupBy("stay_id").agg(
+        F.count(F.lit(1)).alias("scheduled"), F.count_if(~F.col("given")).alias("missed"),
+        F.max(F.when(F.col("given"), minutes_between("_last", "scheduletime"))).alias("longest_gap_minutes"))
+    return cohort.join(counts, "stay_id", "left").fillna(0, ["scheduled", "missed"])
+
+
 def heparin_route_profile(emar: DataFrame, pharmacy: DataFrame, r: ProphylaxisRules = DEFAULT_RULES) -> DataFrame:
     """Administered heparin-family records by pharmacy route.
 

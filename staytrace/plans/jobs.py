@@ -18,14 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrace.plans import cohort as C
+from staytrace.plans import comparison as P
+from staytrace.plans import evaluation as E
+from staytrace.plans import outcomes as O
 from staytrace.plans import quality as Q
 from staytrace.plans import reports as R
 from staytrace.plans import timeline as TL
 from staytrace.plans.events import EVENTS, REPORT_EVENTS, source_for
 from staytrace.plans.events import extract as extract_events
+from staytrace.plans.sequences import frequent_sequences, worst_times
+from staytrace.plans.series import hourly_grid
+from staytrace.plans.vasopressors import vasopressor_periods
 from staytrace.sources.merge import read_merged
 from staytrace.sources.sinks import materialize, read_table, replace_table, write_csv_report, write_csv_table
-from staytrace.sources.tables import SCHEMAS, TIMELINE_SCHEMA, Tables, table_path
+from staytrace.sources.tables import TIMELINE_SCHEMA, TIMELINE_TABLES, Tables, table_path
 from staytrace.sources.versions import inputs_version, read_stamp, write_stamp
 from staytrace.sources.workspace import output_path, stream_checkpoint
 
@@ -52,7 +58,7 @@ TIMELINE_FORMAT = "timeline-v1"
 
 
 def _timeline_version(spark: SparkSession, source: str, rules: str, hours: int = 72) -> str:
-    paths = [table_path(source, name) for name in SCHEMAS]
+    paths = [table_path(source, name) for name in TIMELINE_TABLES]
     return inputs_version(spark, paths, salt=f"{TIMELINE_FORMAT}|{rules}|{hours}")
 
 
@@ -469,3 +475,71 @@ def cohort_outcome_model(spark: SparkSession, source: str) -> DataFrame:
 
     t = _tables(spark, source)
     return outcome_predictions(current_timeline(spark, source), t["icustays"])
+
+
+def charting_episodes_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Unbroken runs of bedside charting per stay, kept current from a vital-sign stream."""
+    from staytrace.streaming.episodes import stream_charting_episodes
+
+    return stream_charting_episodes(spark, source, output_path(spark, source, "chart_times"),
+                                    stream_checkpoint(spark, source, "chart_times"))
+
+
+# Outcomes and comparisons ---------------------------------------------------------------------------
+
+
+def cohort_membership_history(spark: SparkSession, source: str) -> DataFrame:
+    """When each stay joined and left the cohort as medication records were stored."""
+    return C.membership_history(_tables(spark, source))
+
+
+def missed_prophylaxis_doses(spark: SparkSession, source: str) -> DataFrame:
+    """Prophylactic doses scheduled and missed during each cohort stay."""
+    return C.missed_doses(_tables(spark, source))
+
+
+def cohort_outcome_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Death in the ICU and in hospital for each cohort stay."""
+    t = _tables(spark, source)
+    return O.outcome_labels(C.build_cohort(t), t["icustays"], t["admissions"])
+
+
+def survival_by_drug(spark: SparkSession, source: str) -> DataFrame:
+    """In-hospital survival after the first prophylactic dose, per drug."""
+    t = _tables(spark, source)
+    return O.survival_by_drug(C.first_prophylaxis_dose(t), t["icustays"], t["admissions"])
+
+
+def hourly_event_grid(spark: SparkSession, source: str) -> DataFrame:
+    """Every event kind of each cohort stay as an hourly series, last known values carried forward."""
+    return hourly_grid(_cohort(_tables(spark, source)), current_timeline(spark, source))
+
+
+def vasopressor_periods_72h(spark: SparkSession, source: str) -> DataFrame:
+    """Unbroken periods on vasopressors in each cohort stay's first 72 hours."""
+    t = _tables(spark, source)
+    return vasopressor_periods(C.build_cohort(t), t["norepinephrine_equivalent_dose"])
+
+
+def baseline_balance_by_drug(spark: SparkSession, source: str) -> DataFrame:
+    """How alike enoxaparin and heparin stays were before their first dose."""
+    doses = materialize(C.first_prophylaxis_dose(_tables(spark, source)))
+    return P.balance(doses, P.baselines(doses, current_timeline(spark, source)))
+
+
+def frequent_event_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Orders in which at least a tenth of the stays reach their worst values."""
+    return frequent_sequences(worst_times(current_timeline(spark, source)))
+
+
+def outcome_model_evaluation(spark: SparkSession, source: str) -> DataFrame:
+    """Held-out quality of a model of death in hospital, per fold of patients.
+
+    Saves every evaluated stay's held-out probability as ``outcome_probabilities``.
+    """
+    t = _tables(spark, source)
+    labels = O.outcome_labels(_cohort(t), t["icustays"], t["admissions"])
+    rows = E.evaluated_stays(current_timeline(spark, source), labels, t["icustays"], t["admissions"])
+    path = output_path(spark, source, "outcome_probabilities")
+    replace_table(E.held_out_probabilities(rows), path)
+    return E.evaluate(read_table(spark, path))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L = T.LongType()
@@ -64,8 +65,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "norepinephrine_equivalent_dose": _schema(
         ("stay_id", _L), ("starttime", _TS), ("endtime", _TS), ("norepinephrine_equivalent_dose", _D),
     ),
+    "admissions": _schema(
+        ("hadm_id", _L), ("subject_id", _L), ("admittime", _TS), ("dischtime", _TS), ("deathtime", _TS),
+    ),
 }
 
+# The ten tables the timeline is built from; admissions only give outcomes.
+TIMELINE_TABLES = tuple(name for name in SCHEMAS if name != "admissions")
+
 TIMELINE_SCHEMA = _schema(
     ("stay_id", _L), ("intime", _TS), ("charttime", _TS), ("event", _S), ("event_value", _D),
     ("data_diff_adm_event", _L), ("rownum", _L),
@@ -84,18 +91,25 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def scan_named(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read table ``name`` of catalog database ``database``, with the declared columns and types."""
+    return spark.table(f"{database}.{name}").select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+
+
 class Tables(Mapping[str, DataFrame]):
     """The input tables of one dataset, read lazily by name.
 
-    ``Tables(spark, root)`` reads ``<root>/<name>.parquet``; ``Tables.of(frames)``
+    ``Tables(spark, root)`` reads ``<root>/<name>.parquet``; ``Tables.named(spark, database)``
+    reads the tables of a catalog database; ``Tables.of(frames)``
     wraps DataFrames built in memory.  Entries in ``overrides`` replace the
     files, which is how a job runs on a changed or restricted input.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 overrides: Mapping[str, DataFrame] | None = None) -> None:
+                 overrides: Mapping[str, DataFrame] | None = None, database: str | None = None) -> None:
         self.spark = spark
         self.root = root
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     @classmethod
@@ -103,20 +117,25 @@ class Tables(Mapping[str, DataFrame]):
         first = next(iter(frames.values()))
         return cls(first.sparkSession, None, frames)
 
+    @classmethod
+    def named(cls, spark: SparkSession, database: str) -> "Tables":
+        return cls(spark, database=database)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        return Tables(self.spark, self.root, merged, self.database)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None or name not in SCHEMAS:
+            if name not in SCHEMAS or not (self.root or self.database):
                 raise KeyError(name)
-            self._frames[name] = scan_table(self.spark, self.root, name)
+            self._frames[name] = (scan_named(self.spark, self.database, name) if self.database
+                                  else scan_table(self.spark, self.root, name))
         return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS if self.root is not None else self._frames)
+        return iter(SCHEMAS if self.root or self.database else self._frames)
 
     def __len__(self) -> int:
         return len(list(iter(self)))

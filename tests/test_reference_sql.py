@@ -11,8 +11,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from staytrace.plans import cohort, jobs, quality, reports, timeline
+from staytrace.plans import cohort, comparison, jobs, outcomes, quality, reports, series, timeline
 from staytrace.sources.tables import SCHEMAS, Tables
+from staytrace.streaming import episodes
 from tests.conftest import data_dir
 
 SOURCE = data_dir("odd")
@@ -26,6 +27,8 @@ def duck(spark, saved_timeline):
     con.register("timeline", saved_timeline.toArrow())
     con.register("gaps", timeline.event_gaps(saved_timeline).toArrow())
     con.register("cohort_all", cohort.build_cohort(Tables(spark, SOURCE)).toArrow())
+    con.execute("CREATE VIEW cohort AS FROM cohort_all")
+    con.register("doses", cohort.first_prophylaxis_dose(Tables(spark, SOURCE)).toArrow())
     yield con
     con.close()
 
@@ -39,7 +42,8 @@ def _canon(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
-        return "nan" if v != v else float(f"{v + 0.0:.8g}")
+        # Differences of equal means leave rounding noise around zero.
+        return "nan" if v != v else float(f"{0.0 if abs(v) < 1e-12 else v:.8g}")
     return v
 
 
@@ -63,6 +67,11 @@ JOB_SQL = {
     "duplicate_measurement_rows": quality.DUPLICATE_MEASUREMENT_ROWS_SQL,
     "orphan_measurements": quality.ORPHAN_MEASUREMENTS_SQL,
     "implausible_vitals": quality.IMPLAUSIBLE_VITALS_SQL,
+    "cohort_outcome_labels": outcomes.OUTCOME_LABELS_SQL,
+    "survival_by_drug": outcomes.SURVIVAL_BY_DRUG_SQL,
+    "hourly_event_grid": series.HOURLY_GRID_SQL,
+    "baseline_balance_by_drug": comparison.BALANCE_BY_DRUG_SQL,
+    "charting_episodes_stream": episodes.CHARTING_EPISODES_SQL,
 }
 
 
