@@ -24,12 +24,12 @@ from staytrace.plans import outcomes as O
 from staytrace.plans import quality as Q
 from staytrace.plans import reports as R
 from staytrace.plans import timeline as TL
-from staytrace.plans.events import EVENTS, REPORT_EVENTS, source_for
+from staytrace.plans.events import EVENTS, REPORT_EVENTS, build_events, source_for
 from staytrace.plans.events import extract as extract_events
 from staytrace.plans.sequences import frequent_sequences, worst_times
 from staytrace.plans.series import hourly_grid
 from staytrace.plans.vasopressors import vasopressor_periods
-from staytrace.sources.merge import read_merged
+from staytrace.sources.merge import read_merged, save_bucketed
 from staytrace.sources.sinks import materialize, read_table, replace_table, write_csv_report, write_csv_table
 from staytrace.sources.tables import TIMELINE_SCHEMA, TIMELINE_TABLES, Tables, table_path
 from staytrace.sources.versions import inputs_version, read_stamp, write_stamp
@@ -54,7 +54,9 @@ def _timeline(t: Tables, rules: str = C.AS_WRITTEN, hours: int = 72, cohort: Dat
 
 # Bumped whenever the timeline's definition changes, so tables saved by an
 # older definition are rebuilt rather than reused.
-TIMELINE_FORMAT = "timeline-v1"
+TIMELINE_FORMAT = "timeline-v2"
+#: About a gigabyte of timeline rows.
+BUCKET_ROWS = 50_000_000
 
 
 def _timeline_version(spark: SparkSession, source: str, rules: str, hours: int = 72) -> str:
@@ -68,14 +70,17 @@ def save_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN,
 
     Checks first that ``stay_id`` is unique and non-NULL in ``icustays``.
     Records the version of the inputs it was built from (see
-    :func:`current_timeline`).  Returns the table's location.
+    :func:`current_timeline`).  The table is bucketed by stay, with about ``BUCKET_ROWS`` rows
+    a bucket, so :func:`refresh_saved_timeline` can replace single stays.  Returns its location.
     """
     t = _tables(spark, source)
     Q.require_unique_stays(t["icustays"])
+    events = materialize(build_events(t, _cohort(t, rules)))
+    buckets = 1 + events.count() // BUCKET_ROWS
     path = output_path(spark, source, name)
     version = _timeline_version(spark, source, rules)
     write_stamp(spark, path, None)
-    replace_table(_timeline(t, rules), path, sort_by=TL.TIMELINE_ORDER)
+    save_bucketed(TL.number_events(events), path, ["stay_id"], buckets, sort_by=TL.TIMELINE_ORDER)
     write_stamp(spark, path, version)
     return path
 
@@ -97,7 +102,24 @@ def current_timeline(spark: SparkSession, source: str, rules: str = C.AS_WRITTEN
 
 def read_saved_timeline(spark: SparkSession, path: str) -> DataFrame:
     # Merges leave a row of nulls in a bucket that lost all its rows.
-    return read_table(spark, path, TIMELINE_SCHEMA).dropna("all")
+    return read_table(spark, path, TIMELINE_SCHEMA).select(*TL.TIMELINE_COLUMNS).dropna("all")
+
+
+def refresh_saved_timeline(spark: SparkSession, source: str, changed: dict[str, DataFrame],
+                           rules: str = C.AS_WRITTEN, name: str = TIMELINE_TABLE) -> DataFrame:
+    """Bring the saved timeline up to date after ``changed`` rows joined the input tables.
+
+    Only the stays that those rows reach are computed again, and only their buckets rewritten.
+    ``changed`` maps table names to all new or corrected rows since the table was last current.
+    """
+    from staytrace.plans.maintenance import refresh_timeline
+
+    path = output_path(spark, source, name)
+    version = _timeline_version(spark, source, rules)
+    write_stamp(spark, path, None)
+    refresh_timeline(_tables(spark, source), changed, path, rules)
+    write_stamp(spark, path, version)
+    return read_saved_timeline(spark, path)
 
 
 # Cohort ------------------------------------------------------------------------------------------

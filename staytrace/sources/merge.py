@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staytrace.sources.versions import read_stamp, write_stamp
 from staytrace.sources.workspace import checkpoint_root
 
 BUCKET = "_bucket"
@@ -67,10 +68,11 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str], buckets: int,
     whose rows are all replaced, or deleted when ``updates`` has none).  With
     ``combine``: existing and new rows of the touched buckets are unioned, with
     column ``INCOMING`` true on the new ones, and ``combine`` reduces them to
-    one row per key.
+    one row per key.  A table that was saved with another number of buckets keeps it.
     """
     spark = updates.sparkSession
     key = list(key)
+    buckets = int(read_stamp(spark, _layout(path)) or buckets)
     cols = updates.columns
     # The updates give both the keys to drop and the rows to insert; staging
     # them computes their plan (often a whole recomputation) only once.
@@ -99,9 +101,22 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str], buckets: int,
      .partitionBy(BUCKET).parquet(path))
 
 
-def save_bucketed(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Save ``df`` at ``path`` as a fresh bucket-partitioned table for :func:`merge_into`."""
-    df.withColumn(BUCKET, bucket_of(list(key), buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def _layout(path: str) -> str:
+    return path.rstrip("/") + "._buckets"
+
+
+def save_bucketed(df: DataFrame, path: str, key: Sequence[str], buckets: int, sort_by: Sequence[str] = ()) -> None:
+    """Save ``df`` at ``path`` as a fresh bucket-partitioned table for :func:`merge_into`.
+
+    The number of buckets is recorded beside the table, so it can follow the table's size.
+    Each bucket is written by as many tasks as its size asks for, and each file is sorted on
+    ``sort_by``.
+    """
+    spark = df.sparkSession
+    dealt = df.withColumn(BUCKET, bucket_of(list(key), buckets)).hint("rebalance", BUCKET)
+    write_stamp(spark, _layout(path), None)
+    dealt.sortWithinPartitions(BUCKET, *sort_by).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    write_stamp(spark, _layout(path), str(buckets))
 
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

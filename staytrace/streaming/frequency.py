@@ -22,7 +22,8 @@ def stream_event_frequency(spark: SparkSession, timeline_path: str, target: str,
         report = share_of_total(counts.select("event", F.col("number_of_cases").cast("long")))
         report.select(*FREQUENCY_COLUMNS).coalesce(1).write.mode("overwrite").parquet(target)
 
-    rows = spark.readStream.schema(TIMELINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(timeline_path)
+    rows = (spark.readStream.schema(TIMELINE_SCHEMA).option("maxFilesPerTrigger", 1000).parquet(timeline_path)
+            .where(F.col("event").isNotNull()))
     counts = rows.groupBy("event").agg(F.count(F.lit(1)).alias("number_of_cases"))
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

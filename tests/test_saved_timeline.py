@@ -41,6 +41,28 @@ def test_timeline_rebuilt_only_when_inputs_change(spark, tmp_path, monkeypatch):
     assert _rows(grown) == _rows(fresh)
 
 
+def test_refresh_of_the_saved_table(spark, tmp_path, monkeypatch):
+    source = str(tmp_path / "tables")
+    _copy_inputs(spark, source)
+    monkeypatch.setattr(jobs, "BUCKET_ROWS", 100)
+    path = jobs.save_timeline(spark, source)
+    before = {f for f in spark.read.parquet(path).inputFiles()}
+    assert len(before) > 5
+    stay = jobs.read_saved_timeline(spark, path).where(F.col("event") == "heart_rate").first()
+    vitals = table_path(source, "vitalsign")
+    late = spark.read.parquet(vitals).where((F.col("stay_id") == stay.stay_id) & (F.col("charttime") == stay.charttime)).limit(1)
+    late = spark.createDataFrame(late.collect(), late.schema)
+    late.write.mode("append").parquet(vitals)
+
+    refreshed = _rows(jobs.refresh_saved_timeline(spark, source, {"vitalsign": late}))
+    assert refreshed == _rows(jobs._timeline(jobs._tables(spark, source)))
+    # One stay changed, so the files of all other buckets are the ones written first.
+    after = {f for f in spark.read.parquet(path).inputFiles()}
+    assert 0 < len(before - after) < len(before) / 2
+    monkeypatch.setattr(jobs, "save_timeline", None)
+    assert _rows(jobs.current_timeline(spark, source)) == refreshed
+
+
 def test_failed_build_is_not_taken_as_current(spark, tmp_path):
     source = str(tmp_path / "tables")
     _copy_inputs(spark, source)
