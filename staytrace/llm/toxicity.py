@@ -198,17 +198,19 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Network:
-    """Fit on up to ``sample_texts`` texts of each label, of at most ``SAMPLE_CHARS`` characters.
+def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Network:
+    """Fit on up to ``sample_texts`` texts of each label, of at most ``sample_chars`` characters.
 
     The sample is the same on every run: it goes by a hash of the id.  Held-out documents,
-    null labels and null texts take no part.
+    null labels and null texts take no part.  The sample is drawn from ids and labels alone, and
+    only its own texts leave the scan; of texts that share an id, the first in order counts.
     """
     known = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1) & ~held_out()).distinct()
-    short = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS))
-    chosen = [known.where(F.col("toxic") == value).join(short, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(sample_texts)
-              for value in (0, 1)]
-    sample = chosen[0].union(chosen[1]).select("text", "toxic").toArrow()
+    texts = docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars))
+    chosen = [known.where(F.col("toxic") == value).join(texts.select("doc_id"), "doc_id", "left_semi")
+              .orderBy(F.xxhash64("doc_id")).limit(sample_texts) for value in (0, 1)]
+    sample = (texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+              .orderBy(F.xxhash64("doc_id"), "toxic").select("text", "toxic").toArrow())
     return fit(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy().astype(np.int64))
 
 
