@@ -91,7 +91,7 @@ def _contexts(depth: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for id_, sum_, text, entries in zip(*(c.to_pylist() for c in batch.columns)):
+            for id_, sum_, text, entries in zip(*(batch.column(c).to_pylist() for c in ("id", "sum", "text", "entries"))):
                 raw = text.encode()
                 for e in entries:
                     digit, place = e["digit"], e["spot"] >> 24
@@ -119,7 +119,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-_CONTEXT = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("sum", pa.int64()), ("place", pa.int32()),
+_CONTEXT = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("sum", pa.int32()), ("place", pa.int32()),
                       ("start", pa.int32()), ("raw", pa.binary())])
 
 
@@ -131,7 +131,7 @@ def _repeats(depth: int):
             if not batch.num_rows:
                 continue
             key, id_, sum_, place, start = (batch.column(i).to_numpy() for i in range(5))
-            identity = np.stack([key, id_, sum_, place.astype(np.int64), start.astype(np.int64)], axis=1)
+            identity = np.stack([c.astype(np.int64) for c in (key, id_, sum_, place, start)], axis=1)
             again = np.append(last is not None and (identity[0] == last).all(), (identity[1:] == identity[:-1]).all(axis=1))
             last = identity[-1]
             _, offsets, raw = batch.column(5).buffers()
@@ -206,19 +206,19 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     to 4000.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), *carry, F.col(text_column).cast("string").alias("text")).withColumns({
-        "id": F.coalesce("doc_id", F.lit(-(1 << 63))), "sum": F.xxhash64("text")})
+        "id": F.coalesce("doc_id", F.lit(-(1 << 63))), "sum": F.hash("text")})
     named = docs.where(F.octet_length("text") >= depth).select("id", "sum", F.md5(F.encode("text", "UTF-8")).alias("whole"))
     copies = materialize(named.join(named.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "whole")
                          .where("id > first").select("id", "sum", F.lit(True).alias("copy")).distinct())
     digits = Window.partitionBy("digit")
     entries = (docs.select("id", "sum", "text").mapInArrow(
-        _entries(depth), "id long, sum long, digit long, spot long")
+        _entries(depth), "id long, sum int, digit long, spot long")
         .withColumn("n", F.count("*").over(digits)).where("n > 1").join(copies, ["id", "sum"], "left_anti")
         .groupBy("id", "sum").agg(F.collect_list(F.struct("digit", "spot", "n")).alias("entries")))
-    contexts = (docs.join(entries, ["id", "sum"]).select("id", "sum", "text", "entries")
-                .mapInArrow(_contexts(depth), "key long, id long, sum long, place int, start int, raw binary"))
-    ranges = materialize(contexts.repartition("key").sortWithinPartitions("key", "id", "sum", "place", "start")
-                         .mapInArrow(_repeats(depth), "id long, sum long, begin int, end int"))
+    # Both joins below take all columns of the documents, so Spark shuffles the texts once for the two.
+    contexts = docs.join(entries, ["id", "sum"]).mapInArrow(_contexts(depth), "key long, id long, sum int, place int, start int, raw binary")
+    ranges = (contexts.repartition("key").sortWithinPartitions("key", "id", "sum", "place", "start")
+              .mapInArrow(_repeats(depth), "id long, sum int, begin int, end int"))
     ranges = ranges.groupBy("id", "sum").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     marks = ranges.join(copies, ["id", "sum"], "full")
     cut = docs.join(marks, ["id", "sum"], "left").select("text", F.coalesce("copy", F.lit(False)), "ranges", "doc_id", *carry)
