@@ -29,6 +29,8 @@ from staytrace.sources.sinks import materialize
 PASSAGE_BYTES = 100
 DIGIT_BYTES = 30
 FREQUENT = 10_000
+#: Digits travel in 48 bits.  Two that share them by chance only meet to find that they differ.
+_DIGIT_BITS = np.uint64((1 << 48) - 1)
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -58,7 +60,7 @@ def _entries(depth: int):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(2))
+            data, offsets = utf8(batch.column("text"))
             for a, b in blocks(offsets):
                 own, bounds = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 if len(own) < depth:
@@ -77,8 +79,8 @@ def _entries(depth: int):
                 last = np.append(new[1:], len(starts)) - 1
                 rows, at = text[new], bounds[text[new]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a).take(pa.array(rows)), batch.column(1).slice(a, b - a).take(pa.array(rows)),
-                     pa.array(grams[place[new]].view(np.int64)),
+                    [batch.column("id").slice(a, b - a).take(pa.array(rows)), batch.column("sum").slice(a, b - a).take(pa.array(rows)),
+                     pa.array((grams[place[new]] & _DIGIT_BITS).view(np.int64)),
                      pa.array(((place[new] - at) << 24) + ((place[new] - starts[new]) << 12) + starts[last] - starts[new])],
                     ["id", "sum", "digit", "spot"])
     return run
@@ -211,11 +213,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies = materialize(named.join(named.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "whole")
                          .where("id > first").select("id", "sum", F.lit(True).alias("copy")).distinct())
     digits = Window.partitionBy("digit")
-    entries = (docs.select("id", "sum", "text").mapInArrow(
-        _entries(depth), "id long, sum int, digit long, spot long")
-        .withColumn("n", F.count("*").over(digits)).where("n > 1").join(copies, ["id", "sum"], "left_anti")
+    # An exact copy goes whole, and all that it repeats the first of its kind repeats too.
+    entries = (docs.join(copies, ["id", "sum"], "left_anti").mapInArrow(_entries(depth), "id long, sum int, digit long, spot long")
+        .withColumn("n", F.count("*").over(digits)).where("n > 1")
         .groupBy("id", "sum").agg(F.collect_list(F.struct("digit", "spot", "n")).alias("entries")))
-    # Both joins below take all columns of the documents, so Spark shuffles the texts once for the two.
+    # All joins take all columns of the documents, so Spark shuffles the texts once for them.
     contexts = docs.join(entries, ["id", "sum"]).mapInArrow(_contexts(depth), "key long, id long, sum int, place int, start int, raw binary")
     ranges = (contexts.repartition("key").sortWithinPartitions("key", "id", "sum", "place", "start")
               .mapInArrow(_repeats(depth), "id long, sum int, begin int, end int"))
