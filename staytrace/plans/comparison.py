@@ -1,7 +1,8 @@
 """Comparing stays given enoxaparin with stays given heparin.
 
 Stays weren't assigned a drug at random, so how they differed before their first dose says
-whether their outcomes can be compared at all.
+whether their outcomes can be compared at all.  Matching stays that were about as likely to get
+enoxaparin makes the two groups more alike.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.operators.asof import latest_before
+from staytrace.operators.matching import match_nearest
+from staytrace.plans.evaluation import fit_and_score
 from staytrace.plans.events import EVENTS
+from staytrace.sources.sinks import materialize
 
 DRUGS = ("enoxaparin", "heparin")
 #: First doses lie within so many hours of ICU entry, so no timeline row before one is older.
@@ -54,6 +58,64 @@ def balance(groups: DataFrame, values: DataFrame, events: Sequence[str] = EVENTS
         F.when(varied, (F.col("enoxaparin_mean") - F.col("heparin_mean")) / pooled).alias("std_difference"))
 
 
+#: Scores are log-odds within these ends on a grid, which bounds how many can differ.  Its steps
+#: are a power of two, so distances between scores have no rounding.
+SCORE_STEPS = 1 << 13
+SCORE_LIMIT = 16.0
+
+
+def propensity(groups: DataFrame, values: DataFrame, events: Sequence[str] = EVENTS) -> DataFrame:
+    """Add ``score``, the estimated log-odds of getting enoxaparin, from a stay's baselines alone.
+
+    A missing baseline counts as the mean, and that it is missing counts too.  The score is NULL
+    if either drug has no stay.
+    """
+    wide = values.groupBy("stay_id").agg(*[F.max(F.when(F.col("event") == e, F.col("event_value"))).alias(e) for e in events])
+    rows = groups.join(wide, "stay_id", "left").withColumns({f"no_{e}": F.col(e).isNull().cast("double") for e in events})
+    rows = materialize(rows.withColumn("_enoxaparin", F.col("drug") == DRUGS[0]))
+    scored = fit_and_score(rows, [*events, *[f"no_{e}" for e in events]], "_enoxaparin", F.lit(True), balanced=False)
+    if scored is None:
+        return groups.withColumn("score", F.lit(None).cast("double"))
+    limited = F.greatest(F.lit(-SCORE_LIMIT), F.least(F.lit(SCORE_LIMIT), "log_odds"))
+    return scored.select(*groups.columns, (F.round(limited * SCORE_STEPS) / SCORE_STEPS).alias("score"))
+
+
+def comparable_stays(first_doses: DataFrame, labels: DataFrame, stays: DataFrame, admissions: DataFrame) -> DataFrame:
+    """``stay_id, drug, died_in_hospital`` of stays with a known outcome that lies after their first dose."""
+    deaths = stays.select("stay_id", "hadm_id").join(admissions.select("hadm_id", "deathtime"), "hadm_id").select("stay_id", "deathtime")
+    return (first_doses.join(labels.where(F.col("died_in_hospital").isNotNull()), "stay_id").join(deaths, "stay_id")
+            .where(F.col("deathtime").isNull() | (F.col("deathtime") >= F.col("first_dose_time")))
+            .select("stay_id", "drug", "died_in_hospital"))
+
+
+def matched_pairs(scored: DataFrame, caliper_deviations: float = 0.2) -> DataFrame:
+    """Add ``partner_stay_id``: the stay of the other drug with the closest score, each used once.
+
+    Partners' scores differ by at most ``caliper_deviations`` standard deviations of the score.
+    """
+    whole = scored.where(F.col("score").isNotNull()).select(
+        "stay_id", (F.col("drug") == DRUGS[0]).alias("first"), F.round(F.col("score") * SCORE_STEPS).cast("long").alias("level"))
+    deviation = scored.agg(F.stddev_samp("score")).first()[0] or 0.0
+    # The margin keeps a distance equal to the caliper within it after division.
+    pairs = materialize(match_nearest(whole, "stay_id", "first", "level", caliper_deviations * deviation * SCORE_STEPS * (1 - 1e-9)))
+    partners = pairs.select(F.col("one").alias("stay_id"), F.col("two").alias("partner_stay_id")).union(pairs.select("two", "one"))
+    return scored.join(partners, "stay_id", "left")
+
+
+def balance_after_matching(matched: DataFrame, values: DataFrame) -> DataFrame:
+    """Each baseline's standardised difference among all stays and among matched ones."""
+    before = balance(matched, values).select("event", F.col("std_difference").alias("before"))
+    after = balance(matched.where(F.col("partner_stay_id").isNotNull()), values).select("event", F.col("std_difference").alias("after"))
+    return before.join(after, "event")
+
+
+def deaths_among_matched(matched: DataFrame) -> DataFrame:
+    """Per drug: matched stays, deaths in hospital and their share."""
+    return (matched.where(F.col("partner_stay_id").isNotNull()).groupBy("drug")
+            .agg(F.count(F.lit(1)).alias("stays"), F.count_if("died_in_hospital").alias("deaths"))
+            .withColumn("share", F.col("deaths") / F.col("stays")))
+
+
 # What :func:`balance` returns for all first doses, as DuckDB SQL over views ``doses`` and ``timeline``.
 BALANCE_BY_DRUG_SQL = """
 WITH b AS (

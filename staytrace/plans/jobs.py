@@ -24,6 +24,7 @@ from staytrace.plans import outcomes as O
 from staytrace.plans import quality as Q
 from staytrace.plans import reports as R
 from staytrace.plans import timeline as TL
+from staytrace.plans.courses import group_courses, hourly_courses
 from staytrace.plans.events import EVENTS, REPORT_EVENTS, build_events, source_for
 from staytrace.plans.events import extract as extract_events
 from staytrace.plans.sequences import frequent_sequences, worst_times
@@ -565,3 +566,31 @@ def outcome_model_evaluation(spark: SparkSession, source: str) -> DataFrame:
     path = output_path(spark, source, "outcome_probabilities")
     replace_table(E.held_out_probabilities(rows), path)
     return E.evaluate(read_table(spark, path))
+
+
+def matched_drug_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """Enoxaparin and heparin stays matched one to one on how likely each was to get enoxaparin.
+
+    Saves two reports: ``matched_balance``, each baseline's standardised difference before and
+    after matching, and ``matched_deaths``, the deaths in hospital per drug among matched stays.
+    """
+    t = _tables(spark, source)
+    doses = materialize(C.first_prophylaxis_dose(t))
+    labels = O.outcome_labels(_cohort(t), t["icustays"], t["admissions"])
+    values = materialize(P.baselines(doses, current_timeline(spark, source)))
+    scored = materialize(P.propensity(P.comparable_stays(doses, labels, t["icustays"], t["admissions"]), values))
+    matched = materialize(P.matched_pairs(scored))
+    replace_table(P.balance_after_matching(matched, values), output_path(spark, source, "matched_balance"))
+    replace_table(P.deaths_among_matched(matched), output_path(spark, source, "matched_deaths"))
+    return matched
+
+
+def sofa_course_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Cohort stays in four groups by the course of their organ-failure score.
+
+    Saves each group's size and mean course as ``sofa_courses``.
+    """
+    courses = materialize(hourly_courses(_cohort(_tables(spark, source)), current_timeline(spark, source), "sofa"))
+    grouped, means = group_courses(courses)
+    replace_table(means, output_path(spark, source, "sofa_courses"))
+    return grouped
