@@ -69,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         return F.concat(
             F.lit("WARC/1.1\r\nWARC-Type: "), "record_type",
             F.lit(f"\r\nWARC-Record-ID: <{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
-            F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+            F.lit(">\r\nWARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
             F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(target, " ", "%20"),
             F.lit("\r\nWARC-Payload-Digest: sha1:"), "payload_digest",
             F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {_PROFILE}\r\nWARC-Refers-To: <{_ID}"),
@@ -79,11 +79,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     revisits = headers.where(revisit).select(record(F.lit(""), F.lit(0)))
     # Responses keep their payload beside the header, so only the headers of repeated payloads are joined to them.
-    dropped = headers.where(revisit).select("page_id", "payload_digest").distinct()
-    responses = (pages.withColumn("payload_digest", base32_sha1(F.col("html")))
+    # A join column without nulls, so that a revisit without an id drops its payload too.
+    key = F.coalesce("page_id", F.lit(-(1 << 63))).alias("key")
+    dropped = headers.where(revisit).select(key, "payload_digest").distinct()
+    responses = (pages.withColumn("key", key).withColumn("payload_digest", base32_sha1(F.col("html")))
                  .withColumn("payload_bytes", F.octet_length("html").cast("long"))
                  .withColumn("record_type", F.lit("response")).withColumn("refers_to", F.lit(None).cast("long"))
-                 .join(dropped, ["page_id", "payload_digest"], "left_anti")
+                 .join(dropped, ["key", "payload_digest"], "left_anti")
                  .select(record(F.col("html"), F.col("payload_bytes"))))
     (responses.union(revisits).write.option("lineSep", _END).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))

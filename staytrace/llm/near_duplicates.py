@@ -86,10 +86,10 @@ def _link_block(similarity: int):
     in it are never compared with each other.
     """
     def run(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
-        nodes, first = np.unique(nodes, return_index=True)
-        raw = table.column("tokens").to_pylist()
-        sets = [np.frombuffer(raw[i], np.uint64) for i in first]
+        # A node that visits its own block comes twice; an id with several texts has a set for each.
+        rows = sorted(set(zip(table.column("node").to_pylist(), table.column("tokens").to_pylist())))
+        nodes = np.array([node for node, _ in rows])
+        sets = [np.frombuffer(tokens, np.uint64) for _, tokens in rows]
         sizes = np.array([len(s) for s in sets])
         vocabulary, ids = np.unique(np.concatenate(sets), return_inverse=True)
         ids = np.split(ids, np.cumsum(sizes)[:-1])

@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding, on the tokenizers library.
 
 The model file gives the pieces, scores, normaliser flags and byte fallback, from which an
-equal tokenizer is built.  No piece crosses from a character to a following space marker,
-so texts fall into segments that encode alone; each distinct segment of a task is encoded
-once, in multithreaded batches, and checked against the SentencePiece library.
+equal tokenizer is built, which gives the ids and turns them back into text.  No piece crosses
+from a character to a following space marker, so texts fall into segments that encode alone;
+each distinct segment of a task is encoded and decoded once, in multithreaded batches, and its
+ids are checked against the SentencePiece library.
 """
 
 from __future__ import annotations
@@ -54,7 +55,11 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 
 
 class Codec:
-    """Encodes and decodes texts; where the two libraries disagree, SentencePiece decides."""
+    """Encodes and decodes texts with the rebuilt tokenizer.
+
+    A segment that the SentencePiece library encodes otherwise is counted and gets that
+    library's ids.
+    """
 
     def __init__(self, model: bytes):
         self.tokenizer = build_tokenizer(model)
@@ -63,8 +68,8 @@ class Codec:
         spec = proto.normalizer_spec
         self.splits = (spec.add_dummy_prefix and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap
                        and not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in proto.pieces))
-        self.bytes_of = [bytes([int(p.piece[3:-1], 16)]) if p.type == 6 else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
         self.segments: dict[str, bytes] = {}
+        self.lost: set[str] = set()
         self.disagreements = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -74,24 +79,37 @@ class Codec:
             ours = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             theirs = self.check.encode(part)
             self.disagreements += sum(a != b for a, b in zip(ours, theirs))
-            found += theirs
+            found += [a if a == b else b for a, b in zip(ours, theirs)]
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.splits:
             return [np.array(ids, np.int32) for ids in self._encode(texts)]
         if len(self.segments) > KEPT_SEGMENTS:
-            self.segments = {}
-        parts = [SEGMENT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+            self.segments, self.lost = {}, set()
+        parts = self._segments(texts)
         new = list({s for own in parts for s in own if s not in self.segments})
-        self.segments.update(zip(new, (array("i", ids).tobytes() for ids in self._encode([s[1:].replace(MARK, " ") or "" for s in new]))))
+        plain = [s[1:].replace(MARK, " ") for s in new]
+        ids = self._encode(plain)
+        self.segments.update(zip(new, (array("i", i).tobytes() for i in ids)))
+        self.lost.update(s for s, text, back in zip(new, plain, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if text != back)
         # A lone marker is a text of one space, which the library encodes as two with the prefix.
         if MARK in self.segments:
             self.segments[MARK] = array("i", [self.check.piece_to_id(MARK)]).tobytes()
         return [np.frombuffer(b"".join([self.segments[s] for s in own]), np.int32) for own in parts]
 
+    def _segments(self, texts: list[str]) -> list[list[str]]:
+        return [SEGMENT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join([self.bytes_of[i] for i in ids.tolist()]).decode(errors="replace")[1:]
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+    def restores(self, texts: list[str], ids: list[np.ndarray]) -> list[bool]:
+        """Whether decoding gives each text back, told from its segments where texts have them."""
+        if not self.splits:
+            return [self.decode(i) == t for i, t in zip(ids, texts)]
+        lost = [any(s in self.lost for s in own) for own in self._segments(texts)] if self.lost else [False] * len(texts)
+        return [MARK not in t and not bad for t, bad in zip(texts, lost)]
 
 
 @lru_cache(maxsize=1)
@@ -122,7 +140,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(np.diff(ends).astype(np.int64)),
-                     pa.array([codec.decode(i) == t for i, t in zip(ids, texts)]), pa.array([codec.disagreements] * len(ids), pa.int64())],
+                     pa.array(codec.restores(texts, ids)), pa.array([codec.disagreements] * len(ids), pa.int64())],
                     ["doc_id", "ids", "n_tokens", "restored", "disagreements"])
     return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(
         run, "doc_id long, ids array<int>, n_tokens long, restored boolean, disagreements long")

@@ -67,8 +67,10 @@ def _count(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     owner = words.text_of_word()
 
     def per_text(mask: np.ndarray) -> np.ndarray:
-        sums = np.append(0, np.cumsum(mask))
-        return sums[offsets[1:]] - sums[offsets[:-1]]
+        found, full = np.zeros(rows, np.int64), offsets[1:] > offsets[:-1]
+        if full.any():
+            found[full] = np.add.reduceat(mask, offsets[:-1][full], dtype=np.int64)
+        return found
     n_words = np.diff(words.first)
     characters = per_text(((data & 0xC0) != 0x80) & ~_WHITE[data])
 
@@ -89,8 +91,8 @@ def _count(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     line_owner = np.searchsorted(words.text_start, starts, "right") - 1
     again = _repeated(words.hashes(starts, ends) ^ salt[line_owner])[1]
 
-    symbols = np.append(0, np.cumsum(_SYMBOL[words.padded]))
-    with_symbol = symbols[words.ends] > symbols[words.starts]
+    symbols = np.flatnonzero(_SYMBOL[words.padded])
+    with_symbol = np.searchsorted(symbols, words.ends) > np.searchsorted(symbols, words.starts)
     # A stutter repeats the word before it; a run goes on with a stutter.
     stutter = np.append(False, (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]))[:len(owner)]
     run = stutter & np.append(False, stutter[:-1])[:len(owner)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staytrace.llm.words import _BYTE, blocks, mix, powers, utf8
+from staytrace.llm.words import _BYTE, BLOCK_BYTES, blocks, mix, powers, utf8
 from staytrace.sources.sinks import materialize
 
 PASSAGE_BYTES = 100
@@ -52,6 +52,14 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - have)], values[width - have:]) if width > have else values
 
 
+def _pieces(offsets: np.ndarray, depth: int) -> Iterator[tuple[int, int, int, int]]:
+    """Rows and byte range of each block; a longer text comes in pieces that share no window."""
+    for a, b in blocks(offsets):
+        step = int(offsets[b] - offsets[a]) if b - a > 1 else BLOCK_BYTES
+        for begin in range(int(offsets[a]), int(offsets[b]) - depth + 1, max(step, 1)):
+            yield a, b, begin, min(begin + step + depth - 1, int(offsets[b]))
+
+
 def _entries(depth: int):
     """Per text, its entries: a digit and where it is.
 
@@ -61,10 +69,8 @@ def _entries(depth: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            for a, b in blocks(offsets):
-                own, bounds = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                if len(own) < depth:
-                    continue
+            for a, b, begin, end in _pieces(offsets, depth):
+                own, bounds = data[begin:end], np.clip(offsets[a:b + 1], begin, end) - begin
                 grams = _hashes(_sums(own), np.arange(len(own) - DIGIT_BYTES + 1), DIGIT_BYTES)
                 bits = np.uint64(max(1, int(len(own)).bit_length()))
                 low = _lowest((grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64), depth - DIGIT_BYTES + 1)
@@ -81,7 +87,7 @@ def _entries(depth: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(a, b - a).take(pa.array(rows)), batch.column("sum").slice(a, b - a).take(pa.array(rows)),
                      pa.array((grams[place[new]] & _DIGIT_BITS).view(np.int64)),
-                     pa.array(((place[new] - at) << 24) + ((place[new] - starts[new]) << 12) + starts[last] - starts[new])],
+                     pa.array(((place[new] - at + begin - offsets[a]) << 24) + ((place[new] - starts[new]) << 12) + starts[last] - starts[new])],
                     ["id", "sum", "digit", "spot"])
     return run
 

@@ -9,6 +9,7 @@ found once, with its smallest period.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect
 from collections.abc import Iterator
 
@@ -99,19 +100,20 @@ def find_runs(ids: np.ndarray, min_words: int = MIN_WORDS, min_rounds: int = MIN
     # A run agrees with itself one period on for all but its last round.
     first, second, agree = suffix_agreements(ids, min_words - min_words // min_rounds)
     order = np.argsort(-agree, kind="stable")
-    parent: dict[int, int] = {}
+    parent = array("q", range(len(ids)))
     sets: dict[int, Positions] = {}
     runs = []
 
     def root(position: int) -> int:
         top = position
-        while parent.get(top, top) != top:
+        while parent[top] != top:
             top = parent[top]
         while position != top:
-            parent[position], position = top, parent.get(position, position)
+            parent[position], position = top, parent[position]
         return top
 
-    for a, b, length in zip(first[order].tolist(), second[order].tolist(), agree[order].tolist()):
+    parts = (order[k:k + 10_000] for k in range(0, len(order), 10_000))
+    for a, b, length in (pair for k in parts for pair in zip(first[k].tolist(), second[k].tolist(), agree[k].tolist())):
         a, b = root(a), root(b)
         one, other = (sets.pop(x, None) or Positions(x) for x in (a, b))
         if one.size < other.size:

@@ -1,7 +1,8 @@
 """Allow and block rules on URL hosts and path prefixes, by a sort-merge range join.
 
-A host is written backwards (``org.example.www``), so a rule's host and path form one key
-and every URL that the rule fits starts with it: the rule covers an interval of keys.
+A host is written backwards (``org.example.www``) and closed by a zero byte, so a rule's host
+and path form one key and every URL that the rule fits starts with it: the rule covers an
+interval of keys.
 Intervals of prefixes are nested or apart.  Sorted together, a rule's start makes it the
 active rule, its end makes the rule around it active again, and the rule for a URL key is
 the last one made active before it.
@@ -23,6 +24,7 @@ CRAWL_RULES = [
     ("com", "/de/", "block"),
 ]
 SLICES_PER_PARTITION = 4
+_CLOSE = "\0"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,7 +47,7 @@ def _events(rules: DataFrame) -> DataFrame:
     rules = (rules.where("host is not null and path is not null")
              .select(F.translate("host", _UPPER, _LOWER).alias("host"), "path", "verdict")
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-             .select(F.concat(_reversed(F.split("host", r"\.")), "path").alias("key"),
+             .select(F.concat(_reversed(F.split("host", r"\.")), F.lit(_CLOSE), "path").alias("key"),
                      F.struct(F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"),
                               F.concat("host", "path").alias("rule"), "verdict").alias("own")))
     shorter = rules.select("key", F.explode(F.expr(
@@ -88,7 +90,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", ur
     labels = F.split("host", r"\.")
     keys = pages.withColumn("slice", F.pmod(F.xxhash64("_id", "host", "path"), F.lit(slices))).withColumn(
         "_key", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(
-            F.array_join(F.slice(F.reverse(labels), 1, n), "."), "path"))))
+            F.array_join(F.slice(F.reverse(labels), 1, n), "."), F.lit(_CLOSE), "path"))))
     points = keys.select("slice", _ordered(F.col("_key")).alias("key"), F.lit(2).alias("kind"),
                          F.lit(None).cast("struct<own:struct<length:int,host_length:int,rule:string,verdict:string>>").alias("active"),
                          F.struct("_id", "host", "path", "copies").alias("page"))

@@ -1,8 +1,9 @@
 """Words of UTF-8 text columns, found and hashed for a whole Arrow batch at once.
 
 A word is a run of bytes other than the space and the control characters tab to
-carriage return.  All functions are pure array code; peak memory is about forty
-times the bytes of a block, so callers go through :func:`blocks`.
+carriage return.  All functions are pure array code that takes many times the bytes of a
+block, so callers go through :func:`blocks`; hashes of a text longer than a block are made
+piece by piece.
 """
 
 from __future__ import annotations
@@ -84,7 +85,9 @@ class Words:
         self.first = np.append(np.searchsorted(self.starts, self.text_start), len(self.starts))
 
     def hashes(self, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of each byte range given."""
+        """A 64-bit hash of each word, or of each byte range given; ranges are in order and apart."""
+        if len(self.padded) > 2 * BLOCK_BYTES:
+            return self._hashes_by_piece(self.starts if starts is None else starts, self.ends if ends is None else ends)
         if not hasattr(self, "_sums"):
             up, _ = powers(len(self.padded) + 1)
             self._sums = np.zeros(len(self.padded) + 1, np.uint64)
@@ -94,6 +97,23 @@ class Words:
         _, down = powers(len(self.padded) + 1)
         return mix((self._sums[ends] - self._sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
+    def _hashes_by_piece(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same hashes, with sums over one piece of the bytes at a time."""
+        up, down = powers(BLOCK_BYTES + 1)
+        total = np.zeros(len(starts), np.uint64)
+        for low in range(0, len(self.padded), BLOCK_BYTES):
+            piece = self.padded[low:low + BLOCK_BYTES]
+            sums = np.zeros(len(piece) + 1, np.uint64)
+            np.cumsum(_BYTE[piece] * up[:len(piece)], out=sums[1:])
+            a, b = np.searchsorted(ends, low, "right"), np.searchsorted(starts, low + len(piece))
+            begin, end = np.maximum(starts[a:b] - low, 0), np.minimum(ends[a:b] - low, len(piece))
+            part = (sums[end] - sums[begin]) * down[begin]
+            # A range begun in an earlier piece goes on with higher powers.
+            for i in np.flatnonzero(starts[a:b] < low).tolist():
+                part[i:i + 1] *= np.uint64(pow(_BASE, low - int(starts[a + i]), 1 << 64))
+            total[a:b] += part
+        return mix(total + (ends - starts).astype(np.uint64))
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
