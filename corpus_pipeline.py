@@ -31,8 +31,12 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document stays, with what is left of its text; half a character at a cut goes too."""
-    cut = repeated_passages.remove_repeats(docs, carry=("lang", "source"), whole_characters=True)
-    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # Other columns travel as one, so that their names can't clash with any used on the way.
+    packed = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    cut = repeated_passages.remove_repeats(packed, carry=["row"], whole_characters=True)
+    text = F.col("kept").cast("string")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
