@@ -6,7 +6,7 @@ pairs whose record time lies in a closed window around the anchor time.
 
 The equality on the key is always part of the join condition, so Spark plans
 a hash or sort-merge join, never a nested loop.  Both sides also carry a time
-bucket (a calendar day by default): the anchor lists every bucket its window
+bucket (four hours by default): the anchor lists every bucket its window
 touches and the record its own bucket.  Joining on ``(key, bucket)`` splits a
 key with a very long history into many small join keys, so one hot stay or
 admission no longer lands in a single task, and records far outside every
@@ -37,7 +37,7 @@ def join_anchored(
     after_hours: int,
     before_hours: int = 0,
     anchor_time: str = "intime",
-    bucket_hours: int = 24,
+    bucket_hours: int = 4,
 ) -> DataFrame:
     """Pairs of anchor and record with equal key and
     ``anchor_time - before_hours <= time <= anchor_time + after_hours``.

@@ -27,6 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Consecutive rows of a group that are paired in one window.
+PAIRED_ROWS = 4096
+
 
 def _negative_zero_flags(df: DataFrame) -> dict[str, str]:
     """Flag columns marking -0.0 in each floating column.
@@ -81,9 +84,16 @@ def pair_with_previous(df: DataFrame, group: Sequence[str], seq: str, prefix: st
     """Each row next to the row of the same group whose ``seq`` is one lower.
 
     The earlier row's columns get ``prefix``.  First rows (and rows whose
-    predecessor was filtered away) have no partner and drop out.  This is an
-    equi-join on ``(group, seq)``, so a large group spreads over all tasks.
+    predecessor was filtered away) have no partner and drop out.  ``seq`` must
+    not repeat within a group.
+
+    A group is cut into blocks of ``PAIRED_ROWS`` numbers, so a large one spreads over all
+    tasks, and the last row of each block also goes to the next.  The rows are shuffled once.
     """
-    prev = df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
-    cond = [df[g] == prev[prefix + g] for g in group] + [df[seq] == prev[prefix + seq] + F.lit(1)]
-    return df.join(prev, cond, "inner")
+    block = F.floor(F.col(seq) / PAIRED_ROWS)
+    is_last = F.col(seq) % PAIRED_ROWS == PAIRED_ROWS - 1
+    dealt = df.withColumn("_block", F.explode(F.when(is_last, F.array(block, block + 1)).otherwise(F.array(block))))
+    along = Window.partitionBy(*group, "_block").orderBy(seq)
+    paired = dealt.withColumn("_prev", F.lag(F.struct(*df.columns)).over(along))
+    return (paired.where((F.col("_block") == block) & (F.col(f"_prev.{seq}") == F.col(seq) - 1))
+            .select(*df.columns, *[F.col(f"_prev.{c}").alias(prefix + c) for c in df.columns]))

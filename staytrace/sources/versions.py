@@ -51,5 +51,5 @@ def read_stamp(spark: SparkSession, table_path: str) -> str | None:
 
 def write_stamp(spark: SparkSession, table_path: str, stamp: str | None) -> None:
     """Record ``stamp`` for the table (``None`` marks it as being rebuilt)."""
-    (spark.createDataFrame([(stamp,)], _STAMP_SCHEMA).coalesce(1)
+    (spark.range(1, numPartitions=1).select(F.lit(stamp).cast("string").alias("stamp"))
      .write.mode("overwrite").json(stamp_path(table_path)))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from staytrace.plans import timeline as TL
 from staytrace.plans.maintenance import TIMELINE_BUCKETS, refresh_timeline
-from staytrace.sources.merge import read_merged, save_bucketed
+from staytrace.sources.merge import bucket_of, read_merged, save_bucketed
 from staytrace.sources.tables import TIMELINE_SCHEMA, Tables
 from staytrace.streaming.ingest import ingest_emar
-from staytrace.streaming.timeline import stream_timeline
+from staytrace.streaming.timeline import LANDING_BUCKETS, landed_tables, stream_timeline
 from tests.conftest import data_dir, frame
 
 
@@ -58,6 +58,9 @@ def test_timeline_stream_equals_batch_and_restarts(spark, tmp_path):
     first = _rows(stream_timeline(spark, root, *args))
     assert first == _rows(TL.build_timeline(Tables(spark, root)))
     assert _rows(stream_timeline(spark, root, *args)) == first
+    some = landed_tables(spark, args[1], {"stay_id": [0, 1]})["vitalsign"]
+    whole = spark.read.parquet(f"{root}/vitalsign.parquet")
+    assert _rows(some) == _rows(whole.where(bucket_of(["stay_id"], LANDING_BUCKETS) < 2))
 
 
 def _hourly_canon(df):
