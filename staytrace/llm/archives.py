@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.sources.sinks import materialize
 from staytrace.sources.workspace import checkpoint_root
 
 _ID = "urn:page:"
@@ -57,8 +58,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     is percent-encoded.  Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    keys = pages.select("page_id", F.octet_length("html").cast("long").alias("payload_bytes"),
-                        base32_sha1(F.col("html")).alias("payload_digest"), "url")
+    # Read several times below, so the digests are worth keeping.
+    keys = materialize(pages.select("page_id", F.octet_length("html").cast("long").alias("payload_bytes"),
+                                    base32_sha1(F.col("html")).alias("payload_digest"), "url"))
     headers = record_headers(keys, least_bytes)
     target = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\r", "%0D"), r"\n", "%0A")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
