@@ -26,8 +26,9 @@ from tokenizers import Tokenizer, decoders, models, normalizers
 MARK = "▁"
 SEGMENT = re.compile(f"{MARK}+[^{MARK}]*")
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_SEGMENTS = 250_000
+KEPT_SEGMENTS = 100_000
 BATCH_SEGMENTS = 5_000
+GROUPED_SEGMENTS, BATCH_GROUPS = 32, 500
 _NORMAL, _UNIGRAM = 1, 1
 
 
@@ -68,9 +69,9 @@ class Codec:
         spec = proto.normalizer_spec
         self.splits = (spec.add_dummy_prefix and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap
                        and not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in proto.pieces))
-        self.segments: dict[str, bytes] = {}
-        self.lost: set[str] = set()
+        self.begins = np.array([p.piece.startswith(MARK) for p in proto.pieces])
         self.disagreements = 0
+        self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         found = []
@@ -86,20 +87,51 @@ class Codec:
         if not self.splits:
             return [np.array(ids, np.int32) for ids in self._encode(texts)]
         if len(self.segments) > KEPT_SEGMENTS:
-            self.segments, self.lost = {}, set()
+            self._forget()
         parts = self._segments(texts)
-        new = list({s for own in parts for s in own if s not in self.segments})
-        plain = [s[1:].replace(MARK, " ") for s in new]
-        ids = self._encode(plain)
-        self.segments.update(zip(new, (array("i", i).tobytes() for i in ids)))
-        self.lost.update(s for s, text, back in zip(new, plain, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if text != back)
-        # A lone marker is a text of one space, which the library encodes as two with the prefix.
-        if MARK in self.segments:
-            self.segments[MARK] = array("i", [self.check.piece_to_id(MARK)]).tobytes()
+        self._learn(list({s for own in parts for s in own if s not in self.segments}))
         return [np.frombuffer(b"".join([self.segments[s] for s in own]), np.int32) for own in parts]
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode segments not met before, many in one text, which gives the same pieces.
+
+        A group is encoded segment by segment only if the libraries disagree on it, or if its
+        pieces don't give it back.
+        """
+        single = [s for s in new if " " in s]
+        plain = [s for s in new if " " not in s]
+        groups = [plain[k:k + GROUPED_SEGMENTS] for k in range(0, len(plain), GROUPED_SEGMENTS)]
+        for start in range(0, len(groups), BATCH_GROUPS):
+            part = groups[start:start + BATCH_GROUPS]
+            texts = [" ".join(group) for group in part]
+            ours = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            back = self.tokenizer.decode_batch(ours, skip_special_tokens=False)
+            for group, text, one, other, restored in zip(part, texts, ours, self.check.encode(texts), back):
+                ids = np.array(one, np.int32)
+                begins = np.flatnonzero(self.begins[ids]) * ids.itemsize
+                if one != other or text != restored or len(begins) != len(group):
+                    single += group
+                    continue
+                raw, ends = ids.tobytes(), [*begins[1:].tolist(), ids.nbytes]
+                self.segments.update(zip(group, [raw[a:b] for a, b in zip(begins.tolist(), ends)]))
+        ids = self._encode(single)
+        self.segments.update(zip(single, (array("i", i).tobytes() for i in ids)))
+        self.lost.update(s for s, back in zip(single, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if s != back)
+
+    def _forget(self) -> None:
+        # The segment of a last space is a lone marker.  As a text of its own it would be empty.
+        self.segments = {"": array("i", [self.check.piece_to_id(MARK)]).tobytes()}
+        self.lost: set[str] = set()
+
     def _segments(self, texts: list[str]) -> list[list[str]]:
-        return [SEGMENT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        """The texts' segments, without the marker that each begins with."""
+        found = []
+        for t in texts:
+            if t and (MARK in t or "  " in t or t[0] == " " or t[-1] == " "):
+                found.append([s[1:].replace(MARK, " ") for s in SEGMENT.findall(MARK + t.replace(" ", MARK))])
+            else:
+                found.append(t.split(" ") if t else [])
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)

@@ -143,3 +143,24 @@ def test_stages_of_the_pipeline(spark, crawl):
 def test_whole_pipeline(spark, crawl):
     got = {r.doc_id for r in corpus_pipeline.run(spark, crawl).collect()}
     assert {0, 3, 4, 6, 7} <= got and not {1, 2, 5} & got
+
+
+@needs_tokenizers
+def test_disagreements_are_counted_and_settled(monkeypatch):
+    with open(pieces.model_path(), "rb") as file:
+        codec = pieces.Codec(file.read())
+    texts = [prose(1, 80), "one  two ", prose(2, 70)]
+    expected = codec.check.encode(texts)
+    backend = codec.tokenizer
+
+    class Wrong:
+        """A tokenizer that gets every text with the word stone wrong."""
+
+        def encode_batch_fast(self, batch, **options):
+            return backend.encode_batch_fast([t.replace("stone", "stony") for t in batch], **options)
+
+        def __getattr__(self, name):
+            return getattr(backend, name)
+    codec.tokenizer = Wrong()
+    assert [i.tolist() for i in codec.encode(texts)] == expected
+    assert codec.disagreements == len({w for t in texts for w in t.split() if "stone" in w})
