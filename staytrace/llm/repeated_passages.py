@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staytrace.llm.words import _BYTE, BLOCK_BYTES, blocks, mix, powers, utf8
+from staytrace.llm.words import _BYTE, blocks, mix, powers, utf8
 from staytrace.sources.sinks import materialize
 
 PASSAGE_BYTES = 100
 DIGIT_BYTES = 30
 FREQUENT = 10_000
+PIECE_BYTES = 1 << 19
 #: Digits travel in 48 bits.  Two that share them by chance only meet to find that they differ.
 _DIGIT_BITS = np.uint64((1 << 48) - 1)
 
@@ -54,8 +55,8 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 def _pieces(offsets: np.ndarray, depth: int) -> Iterator[tuple[int, int, int, int]]:
     """Rows and byte range of each block; a longer text comes in pieces that share no window."""
-    for a, b in blocks(offsets):
-        step = int(offsets[b] - offsets[a]) if b - a > 1 else BLOCK_BYTES
+    for a, b in blocks(offsets, PIECE_BYTES):
+        step = int(offsets[b] - offsets[a]) if b - a > 1 else PIECE_BYTES
         for begin in range(int(offsets[a]), int(offsets[b]) - depth + 1, max(step, 1)):
             yield a, b, begin, min(begin + step + depth - 1, int(offsets[b]))
 
@@ -97,7 +98,7 @@ def _contexts(depth: int):
     reach = (depth - DIGIT_BYTES) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             rows = []
             for id_, sum_, text, entries in zip(*(batch.column(c).to_pylist() for c in ("id", "sum", "text", "entries"))):
                 raw = text.encode()
@@ -145,7 +146,7 @@ def _repeats(depth: int):
             _, offsets, raw = batch.column(5).buffers()
             offsets = np.frombuffer(offsets, np.int32)[batch.column(5).offset:batch.column(5).offset + batch.num_rows + 1].astype(np.int64)
             data, offsets = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, PIECE_BYTES):
                 own, bounds = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 counts = np.where(again[a:b], 0, np.diff(bounds) - depth + 1)
                 rows = np.repeat(np.arange(b - a), counts)

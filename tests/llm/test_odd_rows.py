@@ -94,8 +94,7 @@ def test_repeats_in_long_texts_do_not_depend_on_pieces(monkeypatch):
         return places
     whole = windows()
     assert sum(map(len, whole.values())) == sum(len(t.as_py()) - 99 for t in text)
-    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 500)
-    monkeypatch.setattr(repeated_passages, "blocks", lambda offsets: ((i, i + 1) for i in range(len(offsets) - 1)))
+    monkeypatch.setattr(repeated_passages, "PIECE_BYTES", 500)
     assert windows() == whole
 
 
