@@ -13,7 +13,7 @@ all rows, that task becomes the job.  :func:`number_within` avoids it:
 3. Per-bucket totals, one row per ``(group, bucket)``, are prefix-summed
    along the group.  For anchored windows the number of buckets of a group is
    bounded by the window length, not by the data.
-4. Each distinct row then expands into its consecutive numbers.
+4. Each distinct row then expands into its consecutive numbers, some at a time.
 
 The result is deterministic: distinct rows are ordered by all their columns.
 """
@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 
 #: Consecutive rows of a group that are paired in one window.
 PAIRED_ROWS = 4096
+#: Copies of one row that are numbered at a time.
+COPIES_AT_ONCE = 10_000
 
 
 def _negative_zero_flags(df: DataFrame) -> dict[str, str]:
@@ -75,8 +77,10 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str], buc
 
     first = F.col("_before") + F.col("_upto") - F.col("_copies") + 1
     numbered = ranked.join(offsets, [*group, bucket])
-    return (numbered
-            .withColumn(out, F.explode(F.sequence(first, first + F.col("_copies") - 1)))
+    step = F.lit(COPIES_AT_ONCE).cast("long")
+    return (numbered.withColumn("_last", F.col("_before") + F.col("_upto"))
+            .withColumn("_from", F.explode(F.sequence(first, F.col("_last"), step)))
+            .withColumn(out, F.explode(F.sequence("_from", F.least(F.col("_from") + step - 1, "_last"))))
             .select(*cols, out))
 
 

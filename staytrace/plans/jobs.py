@@ -447,8 +447,8 @@ def vitals_hourly_stream(spark: SparkSession, source: str) -> DataFrame:
     """Hourly vital-sign summaries per stay, kept current from a vital-sign stream."""
     from staytrace.streaming.vitals import stream_hourly_vitals
 
-    return stream_hourly_vitals(spark, source, output_path(spark, source, "vitals_hourly_partials"),
-                                stream_checkpoint(spark, source, "vitals_hourly_partials"))
+    return stream_hourly_vitals(spark, source, output_path(spark, source, "vitals_hourly_landed"),
+                                stream_checkpoint(spark, source, "vitals_hourly_landed"))
 
 
 def event_frequency_stream(spark: SparkSession, source: str) -> DataFrame:

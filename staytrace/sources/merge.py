@@ -22,8 +22,6 @@ from staytrace.sources.versions import read_stamp, write_stamp
 from staytrace.sources.workspace import checkpoint_root
 
 BUCKET = "_bucket"
-# Marks, for a combine rule, the rows that come with the merge rather than from the table.
-INCOMING = "_incoming"
 
 
 def bucket_of(key: Sequence[str], buckets: int):
@@ -51,7 +49,7 @@ def latest_per_key(key: Sequence[str], order: str) -> Callable[[DataFrame], Data
     """Combine rule: per key keep the row with the greatest ``order`` (ties open)."""
 
     def combine(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c not in key and c != INCOMING]
+        cols = [c for c in df.columns if c not in key]
         best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
         return df.groupBy(*key).agg(best.alias("_row")).select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
@@ -66,9 +64,8 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str], buckets: int,
     Without ``combine``: existing rows whose key appears in ``updates`` or in
     ``replace`` are dropped and ``updates`` inserted (``replace`` lists keys
     whose rows are all replaced, or deleted when ``updates`` has none).  With
-    ``combine``: existing and new rows of the touched buckets are unioned, with
-    column ``INCOMING`` true on the new ones, and ``combine`` reduces them to
-    one row per key.  A table that was saved with another number of buckets keeps it.
+    ``combine``: existing and new rows of the touched buckets are unioned, and
+    ``combine`` reduces them to one row per key.  A table that was saved with another number of buckets keeps it.
     """
     spark = updates.sparkSession
     key = list(key)
@@ -88,9 +85,7 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str], buckets: int,
         kept = existing.join(keys, [*key, BUCKET], "left_anti")
         merged = kept.unionByName(upd.select(*cols, BUCKET))
     else:
-        both = (existing.withColumn(INCOMING, F.lit(False))
-                .unionByName(upd.select(*cols, BUCKET).withColumn(INCOMING, F.lit(True))))
-        merged = combine(both.drop(BUCKET))
+        merged = combine(existing.unionByName(upd.select(*cols, BUCKET)).drop(BUCKET))
         merged = merged.select(*cols).withColumn(BUCKET, bucket_of(key, buckets))
     merged = _stage(merged)
     # Dynamic overwrite leaves partitions without new rows as they were, so a bucket that lost

@@ -2,8 +2,7 @@
 
 Rows arrive out of order, and one late row can join two runs into one, so runs can't be closed
 while rows still come.  The stream therefore only lands the distinct chart times of each
-micro-batch, in a partition of its own that a replayed batch overwrites; files landed before are
-never rewritten.  Episodes are cut from all landed times when they are read.
+micro-batch, and episodes are cut from all landed times when they are read.
 """
 
 from __future__ import annotations
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staytrace.functions.time import day_index, minutes_between
-from staytrace.sources.merge import read_or_empty
-from staytrace.streaming.sources import read_stream
+from staytrace.streaming.landing import land_new_rows, landed
+from staytrace.streaming.sources import BATCH_BYTES
 
 PAUSE_HOURS = 2
-BATCH = "_batch"
 TIMES_SCHEMA = T.StructType([T.StructField("stay_id", T.LongType()), T.StructField("charttime", T.TimestampNTZType())])
 
 
@@ -48,20 +46,12 @@ def charting_episodes(charted: DataFrame, pause_hours: int = PAUSE_HOURS) -> Dat
         minutes_between("before", "start").alias("pause_minutes"))
 
 
-def land_times(batch: DataFrame, batch_id: int, landing: str) -> None:
-    """Save the distinct chart times of one micro-batch; landing it again replaces its own files."""
-    (batch.select("stay_id", "charttime").distinct().withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(landing))
-
-
 def stream_charting_episodes(spark: SparkSession, root: str, landing: str, checkpoint: str,
-                             pause_hours: int = PAUSE_HOURS, max_files_per_trigger: int = 1000) -> DataFrame:
+                             pause_hours: int = PAUSE_HOURS, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Land all vital signs of ``root`` that are new since the checkpoint, and return the episodes."""
-    query = (read_stream(spark, root, "vitalsign", max_files_per_trigger).writeStream
-             .foreachBatch(lambda batch, batch_id: land_times(batch, batch_id, landing))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return charting_episodes(read_or_empty(spark, landing, TIMES_SCHEMA), pause_hours)
+    land_new_rows(spark, root, "vitalsign", landing, checkpoint,
+                  lambda batch: batch.select("stay_id", "charttime").distinct(), max_bytes)
+    return charting_episodes(landed(spark, landing, TIMES_SCHEMA), pause_hours)
 
 
 # What :func:`charting_episodes` returns for a pause of two hours, as DuckDB SQL.

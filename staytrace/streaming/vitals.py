@@ -2,14 +2,10 @@
 
 The stream keeps no aggregation state.  Each micro-batch is reduced to
 partial aggregates per (stay, chart hour): the row count, the sum and count of
-each averaged measure, and the lowest oxygen saturation.  These are folded
-into a keyed table holding the same partial columns, so a row arriving days
-late simply adds to its hour, and nothing in memory grows with the number of
-stay-hours ever seen.  Means are computed when the table is read.
-
-Each stored row records the last micro-batch folded into it.  A batch replayed
-after a failure finds its keys already at its id and adds nothing to them, so
-the table is the same whether or not a batch ran twice.
+each averaged measure, and the lowest oxygen saturation.  These land in files of
+the batch's own, so a row arriving days late adds a partial to its hour without
+rewriting it, and nothing in memory grows with the number of stay-hours ever
+seen.  Partials of an hour are added up, and means computed, when the table is read.
 """
 
 from __future__ import annotations
@@ -18,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staytrace.sources.merge import INCOMING, merge_into, read_merged
-from staytrace.streaming.sources import read_stream
+from staytrace.streaming.landing import land_new_rows, landed
+from staytrace.streaming.sources import BATCH_BYTES
 
 HOURLY_KEY = ("stay_id", "hour_start")
-LAST_BATCH = "last_batch"
 HOURLY_SCHEMA = T.StructType([
     T.StructField("stay_id", T.LongType()), T.StructField("hour_start", T.TimestampNTZType()),
     T.StructField("rows", T.LongType()), T.StructField("mean_heart_rate", T.DoubleType()),
@@ -33,9 +28,8 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("heart_rate_sum", T.DoubleType()), T.StructField("heart_rate_n", T.LongType()),
     T.StructField("mbp_sum", T.DoubleType()), T.StructField("mbp_n", T.LongType()),
-    T.StructField("min_spo2", T.DoubleType()), T.StructField(LAST_BATCH, T.LongType()),
+    T.StructField("min_spo2", T.DoubleType()),
 ])
-HOURLY_BUCKETS = 32
 
 
 def hourly_partials(vitals: DataFrame) -> DataFrame:
@@ -66,47 +60,27 @@ def hourly_vitals(vitals: DataFrame) -> DataFrame:
     return summarize(hourly_partials(vitals))
 
 
-def _fold(batch_id: int):
-    """Combine rule for :func:`merge_into`: add incoming partials to stored ones,
-    unless the stored row already holds batch ``batch_id`` or a later one."""
-    key = list(HOURLY_KEY)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        seen = rows.where(~F.col(INCOMING)).select(*key, F.col(LAST_BATCH).alias("_seen"))
-        counted = rows.join(seen, key, "left").where(
-            ~F.col(INCOMING) | F.col("_seen").isNull() | (F.col("_seen") < F.lit(batch_id)))
-        return counted.groupBy(*key).agg(
-            F.sum("rows").cast("long").alias("rows"),
-            F.sum("heart_rate_sum").alias("heart_rate_sum"), F.sum("heart_rate_n").cast("long").alias("heart_rate_n"),
-            F.sum("mbp_sum").alias("mbp_sum"), F.sum("mbp_n").cast("long").alias("mbp_n"),
-            F.min("min_spo2").alias("min_spo2"), F.max(LAST_BATCH).alias(LAST_BATCH))
-
-    return combine
-
-
-def fold_batch(batch: DataFrame, batch_id: int, target: str, buckets: int = HOURLY_BUCKETS) -> None:
-    """Fold one micro-batch of vital-sign rows into the partials table ``target``."""
-    partials = hourly_partials(batch).withColumn(LAST_BATCH, F.lit(batch_id).cast("long"))
-    merge_into(partials, target, list(HOURLY_KEY), buckets, combine=_fold(batch_id))
+def add_up(partials: DataFrame) -> DataFrame:
+    """One row per stay and hour from the partials of any number of batches."""
+    return partials.groupBy(*HOURLY_KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("heart_rate_sum").alias("heart_rate_sum"), F.sum("heart_rate_n").alias("heart_rate_n"),
+        F.sum("mbp_sum").alias("mbp_sum"), F.sum("mbp_n").alias("mbp_n"), F.min("min_spo2").alias("min_spo2"))
 
 
 def read_hourly(spark: SparkSession, target: str) -> DataFrame:
     """The hourly summaries held by the partials table ``target``."""
-    return summarize(read_merged(spark, target, PARTIAL_SCHEMA))
+    return summarize(add_up(landed(spark, target, PARTIAL_SCHEMA)))
 
 
 def stream_hourly_vitals(spark: SparkSession, root: str, target: str, checkpoint: str,
-                         buckets: int = HOURLY_BUCKETS) -> DataFrame:
+                         max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Maintain the hourly summaries in ``target`` from a stream of ``vitalsign``.
 
-    Each micro-batch is folded in by :func:`fold_batch`; the checkpoint records
-    the files consumed, so a restart resumes where the last batch ended.  Runs
-    until all available input is processed and returns the summaries.
+    The checkpoint records the files consumed, so a restart resumes where the last
+    batch ended.  Runs until all available input is processed and returns the summaries.
     """
-    query = (read_stream(spark, root, "vitalsign").writeStream
-             .foreachBatch(lambda batch, batch_id: fold_batch(batch, batch_id, target, buckets))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    land_new_rows(spark, root, "vitalsign", target, checkpoint, hourly_partials, max_bytes)
     return read_hourly(spark, target)
 
 

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staytrace.operators import numbering
 from staytrace.operators.numbering import number_within, pair_with_previous
 
 
@@ -20,7 +22,9 @@ def _data(spark):
     return spark.createDataFrame(rows, "g long, b long, v double, s string")
 
 
-def test_numbers_match_brute_force(spark):
+@pytest.mark.parametrize("at_once", [10_000, 7])
+def test_numbers_match_brute_force(spark, monkeypatch, at_once):
+    monkeypatch.setattr(numbering, "COPIES_AT_ONCE", at_once)
     df = _data(spark)
     got = number_within(df, ["g"], ["b", "v", "s"], bucket="b").collect()
     brute = df.withColumn("rownum", F.row_number().over(Window.partitionBy("g").orderBy("b", "v", "s"))).collect()

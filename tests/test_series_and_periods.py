@@ -128,7 +128,7 @@ def test_late_chart_times_join_episodes(spark, tmp_path):
     def arrive(rows):
         full = [tuple({"stay_id": s, "subject_id": s, "charttime": t}.get(n) for n in names) for s, t in rows]
         spark.createDataFrame(full, T.StructType(SCHEMAS["vitalsign"].fields)).write.mode("append").parquet(f"{folder}/vitalsign.parquet")
-        return _episodes(stream_charting_episodes(spark, folder, str(tmp_path / "times"), str(tmp_path / "checkpoint"), max_files_per_trigger=1))
+        return _episodes(stream_charting_episodes(spark, folder, str(tmp_path / "times"), str(tmp_path / "checkpoint"), max_bytes=1))
 
     def whole(rows):
         return _episodes(charting_episodes(spark.createDataFrame(rows, TIMES_SCHEMA)))
