@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.operators.asof import latest_before
+from staytrace.operators.intervals import join_after_anchor
 from staytrace.operators.matching import match_nearest
 from staytrace.plans.evaluation import fit_and_score
 from staytrace.plans.events import EVENTS
@@ -34,6 +35,27 @@ def baselines(first_doses: DataFrame, timeline: DataFrame, hours: int = DOSE_HOU
                          ).select("stay_id", "event", "event_value")
 
 
+#: Kinds that say how slowly the blood clots.
+CLOTTING = ("inr", "pt", "ptt")
+
+
+def change_after_dose(first_doses: DataFrame, timeline: DataFrame, events: Sequence[str] = CLOTTING,
+                      hours: int = DOSE_HOURS) -> DataFrame:
+    """Each kind's latest value up to a stay's first dose, and its highest in the ``hours`` after.
+
+    Returns ``stay_id, drug, event, value_before, highest_after, change``, one row per stay and
+    kind with a value on either side; what is missing is NULL, and so is the change then.  A
+    value timed at the dose comes before it.  NaN is no value.
+    """
+    readings = timeline.where(F.col("event").isin(*events) & ~F.isnan("event_value"))
+    before = baselines(first_doses, readings).withColumnRenamed("event_value", "value_before")
+    after = (join_after_anchor(first_doses.select("stay_id", "first_dose_time"), readings.select("stay_id", "charttime", "event", "event_value"),
+                               "stay_id", "charttime", hours, anchor_time="first_dose_time")
+             .where("charttime > first_dose_time").groupBy("stay_id", "event").agg(F.max("event_value").alias("highest_after")))
+    return (before.join(after, ["stay_id", "event"], "full").join(first_doses.select("stay_id", "drug"), "stay_id")
+            .select("stay_id", "drug", "event", "value_before", "highest_after", (F.col("highest_after") - F.col("value_before")).alias("change")))
+
+
 def balance(groups: DataFrame, values: DataFrame, events: Sequence[str] = EVENTS) -> DataFrame:
     """How alike two drugs' stays are in each kind of baseline.
 

@@ -550,6 +550,12 @@ def baseline_balance_by_drug(spark: SparkSession, source: str) -> DataFrame:
     return P.balance(doses, P.baselines(doses, current_timeline(spark, source)))
 
 
+def clotting_after_first_dose(spark: SparkSession, source: str) -> DataFrame:
+    """How far each stay's clotting tests rose in the day after its first prophylactic dose."""
+    doses = materialize(C.first_prophylaxis_dose(_tables(spark, source)))
+    return P.change_after_dose(doses, current_timeline(spark, source))
+
+
 def frequent_event_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Orders in which at least a tenth of the stays reach their worst values."""
     return frequent_sequences(worst_times(current_timeline(spark, source)))

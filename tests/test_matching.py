@@ -1,5 +1,6 @@
 """Matching and course groups: the rules they keep, on small random rows."""
 
+import datetime as dt
 import itertools
 import math
 import random
@@ -28,6 +29,30 @@ def _check(rows, pairs, caliper):
         assert distance > caliper or distance >= gap[a] or distance >= gap[b]
 
 
+def test_change_after_dose(spark):
+    draw = random.Random(5)
+
+    def at(hour):
+        return ts("2150-01-01") + dt.timedelta(hours=hour)
+    doses = [(s, at(s), "heparin" if s % 2 else "enoxaparin") for s in range(12)]
+    values = [1.0, 1.5, 2.0, 4.5, math.nan]
+    rows = [(draw.randrange(13), at(draw.choice([-3, 0, 1, 2, 5, 11, 12, 24, 30, 35, 36])), draw.choice(["inr", "ptt", "lactate"]), draw.choice(values))
+            for _ in range(150)]
+    want = {}
+    for stay, dose, drug in doses:
+        for event in ("inr", "ptt"):
+            own = [(t, v) for s, t, e, v in rows if (s, e) == (stay, event) and not math.isnan(v)]
+            before = max((r for r in own if dose - dt.timedelta(hours=24) <= r[0] <= dose), default=(None, None))[1]
+            after = max((v for t, v in own if dose < t <= dose + dt.timedelta(hours=24)), default=None)
+            if before is not None or after is not None:
+                want[stay, event] = (drug, before, after, None if None in (before, after) else after - before)
+    assert any(None in w for w in want.values()) and any(None not in w for w in want.values())
+    got = comparison.change_after_dose(
+        spark.createDataFrame(doses, "stay_id long, first_dose_time timestamp_ntz, drug string"),
+        spark.createDataFrame(rows, "stay_id long, charttime timestamp_ntz, event string, event_value double")).collect()
+    assert len(got) == len(want) and {(r.stay_id, r.event): tuple(r)[1:2] + tuple(r)[3:] for r in got} == want
+
+
 @pytest.mark.parametrize("seed, span, caliper", [(1, 40, 3), (2, 1000, 25), (3, 1, 5), (4, 300, 0)])
 def test_match_nearest(spark, monkeypatch, seed, span, caliper):
     monkeypatch.setattr(matching, "PAIRS_PER_ROW", 7)
