@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from collections import Counter
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from staytrace.plans import timeline as TL
 from staytrace.plans.maintenance import TIMELINE_BUCKETS, refresh_timeline
 from staytrace.sources.merge import bucket_of, read_merged, save_bucketed
-from staytrace.sources.tables import TIMELINE_SCHEMA, Tables
-from staytrace.streaming import ingest
+from staytrace.sources.tables import TIMELINE_SCHEMA, TIMELINE_TABLES, Tables
+from staytrace.streaming import ingest, timeline
 from staytrace.streaming.ingest import ingest_emar
 from staytrace.streaming.landing import land
 from staytrace.streaming.timeline import LANDING_BUCKETS, landed_tables, stream_timeline
@@ -89,6 +90,30 @@ def test_timeline_stream_equals_batch_and_restarts(spark, tmp_path):
     assert _rows(some) == _rows(whole.where(bucket_of(["stay_id"], LANDING_BUCKETS) < 2))
 
 
+def test_arrived_rows_take_about_as_much_room_as_their_files(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "in")
+    for name in TIMELINE_TABLES:
+        rows = frame(spark, name, [{"stay_id": 1, "subject_id": 1}] if name == "vitalsign" else []).crossJoin(spark.range(50_000))
+        if name == "vitalsign":
+            rows = rows.withColumn("heart_rate", F.rand(1))
+        rows.drop("id").coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    source = sum(p.stat().st_size for p in (tmp_path / "in").rglob("*.parquet") if p.is_file())
+
+    def held():
+        """Bytes of cached rows, in memory and on disk."""
+        return sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    before, seen = held(), []
+
+    def look(tables, changed, *args, **options):
+        files = {f for rows in changed.values() for f in rows.inputFiles()}
+        seen.append((changed["vitalsign"].count(), held() - before + sum(os.path.getsize(urlparse(f).path) for f in files)))
+    monkeypatch.setattr(timeline, "refresh_timeline", look)
+    stream_timeline(spark, root, str(tmp_path / "timeline"), str(tmp_path / "landing"), str(tmp_path / "ckpt"))
+    assert [n for n, _ in seen] == [50_000]
+    assert seen[0][1] < 2 * source
+
+
 def _hourly_canon(df):
     """Hourly rows with means to 8 significant digits (sums may add in any order)."""
     def canon(v):
